@@ -103,7 +103,10 @@ def with_token_bag(df: DataFrame, text_col: str = "text", out: str = "bag") -> D
 def term_frequencies(df: DataFrame, id_col: str = "post_id", text_col: str = "text") -> DataFrame:
     """(id, token, tf): one row per post and distinct token; posts without tokens vanish."""
     bagged = with_token_bag(df.select(id_col, text_col), text_col, "_bag")
-    return (bagged.select(id_col, F.explode("_bag").alias("_e"))
+    # explode_outer: plain explode would make the optimizer recompute the bag in
+    # an inferred non-empty filter.
+    return (bagged.select(id_col, F.explode_outer("_bag").alias("_e"))
+            .where(F.col("_e").isNotNull())
             .select(id_col, F.col("_e.token").alias("token"), F.col("_e.tf").alias("tf")))
 
 

@@ -32,29 +32,36 @@ class Scorer:
         return score_by_join(df, self.lexicon, id_col, text_col, out)
 
 
-# Status fields that scored posts can carry, by output name.
-STATUS_FIELDS: dict[str, Column | str] = {
-    "author_id": F.col("user.id"),
-    "screen_name": F.col("user.screen_name"),
-    "lang": F.col("lang"),
-    "created_at": F.col("created_at"),
-    "received_at": F.col("received_at"),
-    "is_repost": F.col("retweeted_status").isNotNull(),
-    "place_name": F.col("place.full_name"),
-    "own_text": F.col("text"),
+# Status fields that scored posts can carry: output name -> status column path.
+STATUS_FIELDS: dict[str, str] = {
+    "author_id": "user.id",
+    "screen_name": "user.screen_name",
+    "lang": "lang",
+    "created_at": "created_at",
+    "received_at": "received_at",
+    "place_name": "place.full_name",
+    "own_text": "text",
 }
 
 
+def _status_field(name: str) -> Column:
+    if name == "is_repost":
+        return F.col("retweeted_status").isNotNull()
+    return F.col(STATUS_FIELDS[name])
+
+
 def distinct_posts(statuses: DataFrame, extra: tuple[str, ...] = ("author_id", "lang")) -> DataFrame:
     """One row per status id: post_id, the requested fields and the normalised text.
 
-    Only the needed columns reach the shuffle that removes redelivered copies;
-    copies of an id are identical, so any one of them is kept.
+    Only the needed columns reach the shuffle that removes redelivered copies.
+    Copies of an id are identical rows, so a hash distinct over the projected
+    columns keeps exactly one per id (and, unlike keeping the first of each id,
+    needs no sort).
     """
     cols = [F.col("id").alias("post_id")]
-    cols += [(F.col(v) if isinstance(v := STATUS_FIELDS[name], str) else v).alias(name) for name in extra]
+    cols += [_status_field(name).alias(name) for name in extra]
     cols.append(normalize(F.coalesce(resolve_text(), F.lit(""))).alias("text"))
-    return statuses.select(*cols).dropDuplicates(["post_id"])
+    return statuses.select(*cols).distinct()
 
 
 def scored_posts(statuses: DataFrame, scorer: Scorer,
