@@ -6,3 +6,21 @@ author, token and time questions over them, in batch and in Structured Streaming
 """
 
 __all__ = ["session", "schemas"]
+
+
+def _ship_with_tasks() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Pandas UDFs and stateful stream functions then run on executors where the
+    package is not installed.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
