@@ -20,13 +20,14 @@ from .. import schemas
 from ..functions.timefmt import (BATCH_KEY_FORMAT, batch_key_of_dir, batch_time_of_dir,
                                  batch_time_of_key, strict_date)
 
-# CSV settings that give an exact round trip: quotes are doubled inside quoted
-# fields and outer spaces are kept. Quoted empty strings read back as null, so
-# readers restore empty text and tags.
-CSV_WRITE = {"header": "false", "quote": '"', "escape": '"',
+# CSV settings that give an exact round trip: every field is quoted (so CR, LF
+# and commas inside text stay inside their field), quotes are doubled and outer
+# spaces are kept. Quoted empty strings read back as null, so readers restore
+# empty text and tags.
+CSV_WRITE = {"header": "false", "quote": '"', "escape": '"', "quoteAll": "true", "lineSep": "\n",
              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
              "emptyValue": '""', "nullValue": ""}
-CSV_READ = {"header": "false", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
+CSV_READ = {"header": "false", "quote": '"', "escape": '"', "mode": "PERMISSIVE", "multiLine": "true", "lineSep": "\n",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
