@@ -66,12 +66,13 @@ class InlineLexicon:
 def load_inline(lexicon: DataFrame, limit: int = MAX_INLINE_ENTRIES) -> InlineLexicon | None:
     """Collect the effective lexicon for inlining, or None when it is too large.
 
-    The size is checked with a count before anything reaches the driver.
+    At most limit + 1 rows ever reach the driver: one more than the limit
+    proves the lexicon too large without reading the rest.
     """
-    eff = effective_lexicon(lexicon)
-    if eff.count() > limit:
+    rows = effective_lexicon(lexicon).limit(limit + 1).collect()
+    if len(rows) > limit:
         return None
-    return InlineLexicon({r["token"]: int(r["weight"]) for r in eff.collect()})
+    return InlineLexicon({r["token"]: int(r["weight"]) for r in rows})
 
 
 def check_lexicon(lexicon: DataFrame) -> DataFrame:

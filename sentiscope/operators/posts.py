@@ -18,10 +18,13 @@ class Scorer:
     """
 
     def __init__(self, lexicon: DataFrame, inline_limit: int | None = None):
-        check_lexicon(lexicon)
         self.lexicon = lexicon
         self.inline: InlineLexicon | None = (load_inline(lexicon) if inline_limit is None
                                              else load_inline(lexicon, inline_limit))
+        if self.inline is None:
+            check_lexicon(lexicon)
+        elif not self.inline.weights:
+            raise ValueError("the lexicon has no row with both a token and a weight")
 
     def add_score(self, df: DataFrame, text_col: str = "text", out: str = "score",
                   id_col: str | None = None) -> DataFrame:
