@@ -29,36 +29,46 @@ def reduce_summary(counts: pd.Series, k: int) -> pd.Series:
     return counts[counts > 0]
 
 
+def _rows(group: int, counts: pd.Series, total: int) -> pd.DataFrame:
+    """Summary rows plus one row with a null item carrying the number of items summarised."""
+    return pd.DataFrame({"group": [group] * (len(counts) + 1),
+                         "item": list(counts.index.astype(str)) + [None],
+                         "count": list(counts.values.astype("int64")) + [total]})
+
+
 def _partition_summaries(k: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
-        group = None
+        group, total = None, 0
         for pdf in batches:
             if pdf.empty:
                 continue
             group = int(pdf["group"].iloc[0])
+            total += len(pdf)
             summary = reduce_summary(summary.add(pdf["item"].value_counts(), fill_value=0).astype("int64"), k)
-        if group is not None and len(summary):
-            yield pd.DataFrame({"group": group, "item": summary.index.astype(str),
-                                "count": summary.values.astype("int64")})
+        if group is not None:
+            yield _rows(group, summary, total)
     return summarise
 
 
 def _merge(k: int):
     def merge(pdf: pd.DataFrame) -> pd.DataFrame:
-        counts = reduce_summary(pdf.groupby("item")["count"].sum(), k)
-        return pd.DataFrame({"group": int(pdf["group"].iloc[0]), "item": counts.index.astype(str),
-                             "count": counts.values.astype("int64")})
+        is_total = pdf["item"].isna()
+        total = int(pdf.loc[is_total, "count"].sum())
+        counts = reduce_summary(pdf[~is_total].groupby("item")["count"].sum(), k)
+        return _rows(int(pdf["group"].iloc[0]), counts, total)
     return merge
 
 
 def frequent_items(items: DataFrame, column: str, k: int, fan_in: int = 64) -> DataFrame:
-    """(item, count) Misra-Gries estimates of the column's values with k counters.
+    """(item, count) Misra-Gries estimates of the column's non-null values with k counters.
 
     One pass over the data; every task holds at most k counters (partitions)
-    or fan_in * k rows (merges).
+    or fan_in * k rows (merges). One extra row with a null item carries the
+    total number of items summarised.
     """
-    rows = items.select(F.spark_partition_id().cast("long").alias("group"), F.col(column).alias("item"))
+    rows = items.where(F.col(column).isNotNull()).select(
+        F.spark_partition_id().cast("long").alias("group"), F.col(column).alias("item"))
     summaries = rows.mapInPandas(_partition_summaries(k), SUMMARY)
     groups = items.rdd.getNumPartitions()
     while groups > 1:

@@ -20,6 +20,7 @@ from ..functions.scoring import polarity_counts
 from ..functions.text import normalize, resolve_text
 from ..functions.timefmt import batch_key, hour_of, interval_end
 from ..operators.envelopes import rejection_reason, split_envelopes
+from ..operators.ingest import track_topics
 from ..operators.matching import tracked_topics
 from ..operators.posts import Scorer, merge_new_keys
 from ..plans.common import scorer_for
@@ -65,12 +66,6 @@ def read_table_at(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- status scorer
 
-def _case_insensitive_topics(topics: DataFrame, max_rank: int) -> DataFrame:
-    """Topics of rank 1..max_rank, trimmed, non-empty, lower-cased for matching."""
-    return (topics.where(F.col("rank").between(1, max_rank))
-            .select(F.lower(F.trim("topic")).alias("_topic")).where(F.col("_topic") != "").distinct())
-
-
 def scored_status_stream(statuses: DataFrame, topics: DataFrame, scorer: Scorer,
                          batch_seconds: int = 2, max_rank: int = 9) -> tuple[DataFrame, DataFrame]:
     """(archive rows, statuses set aside) from a stream of distinct statuses.
@@ -82,9 +77,8 @@ def scored_status_stream(statuses: DataFrame, topics: DataFrame, scorer: Scorer,
     text = resolve_text()
     english = statuses.where(F.col("lang") == "en")
     set_aside = english.where(text.isNull())
-    tracked = F.broadcast(_case_insensitive_topics(topics, max_rank))
-    on_topic = (english.where(text.isNotNull())
-                .join(tracked, F.lower(text).contains(F.col("_topic")), "left_semi"))
+    ranked = topics.where(F.col("rank").between(1, max_rank))
+    on_topic = track_topics(english.where(text.isNotNull()), ranked, text)
     rows = on_topic.select(F.col("id").alias("post_id"), F.col("user.id").alias("author_id"),
                            normalize(text).alias("text"), "received_at")
     scored = scorer.add_score(rows, "text", "score")

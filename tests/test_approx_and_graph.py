@@ -23,7 +23,9 @@ def test_frequent_items_error_bound(spark):
     rows = [("hot",)] * 500 + [(f"w{i % 50}",) for i in range(1000)] + [(f"r{i}",) for i in range(300)]
     df = spark.createDataFrame(rows, "item string").repartition(7)
     k = 20
-    est = {r.item: r["count"] for r in frequent_items(df, "item", k, fan_in=3).collect()}
+    rows_out = frequent_items(df, "item", k, fan_in=3).collect()
+    est = {r.item: r["count"] for r in rows_out if r.item is not None}
+    assert [r["count"] for r in rows_out if r.item is None] == [len(rows)]
     exact = Counter(r[0] for r in rows)
     n = len(rows)
     assert len(est) <= k
