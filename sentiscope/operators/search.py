@@ -84,3 +84,27 @@ def search_report(matches: DataFrame, k: int = 5) -> DataFrame:
         F.sort_array(F.collect_list(in_section("top")), asc=False).alias("top"),
         F.sort_array(F.collect_list(in_section("bottom")), asc=False).alias("bottom"),
         F.first(F.col("stats"), ignorenulls=True).alias("stats"))
+
+
+def filter_polarity(df: DataFrame, which: str, score: str = "score") -> DataFrame:
+    """Rows whose score is above ('positive'), below ('negative') or equal to ('neutral') zero."""
+    s = F.col(score)
+    cond = {"positive": s > 0, "negative": s < 0, "neutral": s == 0}[which]
+    return df.where(cond)
+
+
+def keyword_polarity(df: DataFrame, keyword: str, text_col: str = "text") -> DataFrame:
+    """One row (term, positive, negative, neutral) over the rows containing the keyword; zeros if none."""
+    hits = filter_keyword(df, keyword, text_col)
+    return hits.agg(F.lit(keyword).alias("term"), F.count_if(F.col("score") > 0).alias("positive"),
+                    F.count_if(F.col("score") < 0).alias("negative"),
+                    F.count_if(F.col("score") == 0).alias("neutral"))
+
+
+def extreme_posts(df: DataFrame) -> DataFrame:
+    """One row: the text of the lowest negative post (ties: smaller text) and of the highest
+    positive post (ties: larger text); null when there is none."""
+    low = F.min(F.when(F.col("score") < 0, F.struct("score", "text")))
+    high = F.max(F.when(F.col("score") > 0, F.struct("score", "text")))
+    return df.agg(low.alias("_neg"), high.alias("_pos")).select(
+        F.col("_neg.text").alias("most_negative"), F.col("_pos.text").alias("most_positive"))

@@ -13,7 +13,8 @@ from ..functions.text import tokens
 from ..functions.timefmt import batch_time_of_dir, day_of
 from ..operators.matching import match_terms, tracked_topics
 from ..operators.reports import fold_rows, number_all, number_top, write_json_object
-from ..operators.search import filter_keyword, filter_pattern, ranking, search_report
+from ..operators.search import (extreme_posts, filter_keyword, filter_pattern, filter_polarity,
+                                keyword_polarity, ranking, search_report)
 from ..sources.archive import union_archives
 from ..sources.tables import read_table
 
@@ -61,7 +62,7 @@ def top_positive_keyword_matches(spark: SparkSession, data_dir: str,
                                  keyword: str = DEFAULT_KEYWORD, k: int = 5) -> DataFrame:
     """The k highest-scoring strictly positive compact-archive posts containing a keyword."""
     rows = _scored_rows(read_table(spark, data_dir, "compact_archive").select("score", "text"))
-    candidates = filter_keyword(rows.where(F.col("score") > 0), keyword)
+    candidates = filter_keyword(filter_polarity(rows, "positive"), keyword)
     return number_top(candidates, ranking(), k, "position").select("position", "score", "text")
 
 
@@ -122,13 +123,9 @@ def keyword_topic_polarity_report(spark: SparkSession, data_dir: str,
     per_topic = match_terms(rows, topics).groupBy("topic").agg(*polarity_counts())
     all_topics = (topics.join(per_topic, "topic", "left").fillna(0, ["positive", "negative", "neutral"])
                   .agg(F.map_from_entries(F.collect_list(F.struct("topic", _counts_array()))).alias("topics")))
-    hits = filter_keyword(rows, keyword)
-    kw = hits.agg(*polarity_counts(),
-                  F.min(F.when(F.col("score") < 0, F.struct("score", "text"))).alias("_neg"),
-                  F.max(F.when(F.col("score") > 0, F.struct("score", "text"))).alias("_pos"))
-    kw = kw.select(F.create_map(F.lit(keyword), _counts_array()).alias("keyword"),
-                   F.col("_neg.text").alias("most_negative"), F.col("_pos.text").alias("most_positive"))
-    report = fold_rows(all_topics, kw).select("topics", "keyword", "most_negative", "most_positive")
+    kw = keyword_polarity(rows, keyword).select(F.create_map("term", _counts_array()).alias("keyword"))
+    extremes = extreme_posts(filter_keyword(rows, keyword))
+    report = fold_rows(all_topics, kw, extremes).select("topics", "keyword", "most_negative", "most_positive")
     if output:
         write_json_object(report, output)
     return report

@@ -9,7 +9,8 @@ from .common import posts, scored, scorer_for
 from ..functions.scoring import polarity_counts
 from ..functions.text import envelope_safe, resolve_text
 from ..functions.timefmt import day_of, hour_of
-from ..operators.posts import merge_new_keys
+from ..operators.ingest import filter_authors
+from ..operators.posts import merge_new_keys, scored_posts
 from ..sources.tables import read_table
 
 
@@ -73,10 +74,7 @@ def followed_author_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     The account list is matched with a semi join before scoring, so only the
     followed authors' posts are deduplicated and scored.
     """
-    statuses = read_table(spark, data_dir, "statuses")
-    accounts = read_table(spark, data_dir, "followed_accounts").select(F.col("account_id").alias("_aid"))
-    followed = statuses.join(accounts, F.col("user.id") == F.col("_aid"), "left_semi")
-    from ..operators.posts import scored_posts
+    followed = filter_authors(read_table(spark, data_dir, "statuses"), read_table(spark, data_dir, "followed_accounts"))
     p = scored_posts(followed, scorer_for(spark, data_dir), ("author_id", "created_at"))
     return p.select("post_id", "author_id", "created_at", "score", "text")
 

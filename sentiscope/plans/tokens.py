@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .common import posts, scored, scorer_for
 from ..functions.lexicon import effective_lexicon, validate_lexicon
-from ..functions.scoring import polarity, term_frequencies as bag_rows, weight_column, with_token_bag
+from ..functions.scoring import polarity, term_frequencies as bag_rows, weight_column
 from ..functions.text import tokens
 from ..operators.reports import number_top, number_top_per_group
 from ..sources.tables import read_table
@@ -111,6 +111,3 @@ def approx_score_quantiles_by_language(spark: SparkSession, data_dir: str,
             .select("lang", "posts", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
 
-
-def with_bag(df: DataFrame) -> DataFrame:
-    return with_token_bag(df, "text", "bag")
