@@ -66,5 +66,5 @@ def number_all(df: DataFrame, order: list[Column], name: str = "position") -> Da
 
 
 def write_json_object(df: DataFrame, path: str) -> None:
-    """Write a one-row result as a single JSON object (numbers stay numbers)."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    """Write a one-row result as a single JSON object (numbers stay numbers); the path must be new."""
+    df.coalesce(1).write.mode("errorifexists").json(path)

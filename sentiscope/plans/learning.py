@@ -49,6 +49,6 @@ def polarity_classifier(spark: SparkSession, data_dir: str, model_path: str | No
     data = polarity_training_set(spark, data_dir)
     held_out = F.pmod(F.col("post_id"), F.lit(10)) == 0
     model, to_label = train_polarity_model(data.where(~held_out))
-    model.write().overwrite().save(model_path or new_work_dir(spark, "polarity_model"))
+    model.write().save(model_path or new_work_dir(spark, "polarity_model"))
     predicted = to_label.transform(model.transform(data.where(held_out)))
     return predicted.select("post_id", "label", "predicted")

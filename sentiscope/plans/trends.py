@@ -36,8 +36,8 @@ def trend_topic_capture(spark: SparkSession, data_dir: str, n: int = 9) -> DataF
 
 
 def write_topic_list(topics: DataFrame, path: str) -> None:
-    """Write a ranked topic list as JSON lines."""
-    topics.write.mode("overwrite").json(path)
+    """Write a ranked topic list as JSON lines to a new path."""
+    topics.write.mode("errorifexists").json(path)
 
 
 def read_topic_list(spark: SparkSession, path: str) -> DataFrame:

@@ -41,6 +41,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     for key, value in JOB_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    work_root(spark)
     return spark
 
 

@@ -27,7 +27,8 @@ from ..plans.common import scorer_for
 from ..session import new_work_dir, prepare
 from ..sources.archive import CSV_WRITE, read_compact, read_wide
 from ..sources.tables import read_stream_table, read_table
-from .runner import latest_batch, latest_per_key, run, start_append, start_published
+from .runner import (batch_publisher, chosen_attempts, latest_batch, latest_per_key, run, start_append,
+                     start_published)
 
 # How long a redelivered status id is remembered (arrival time).
 DEDUP_RETENTION = "24 hours"
@@ -246,7 +247,7 @@ def author_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from .sessions import author_sessions
 
     run(start_published(author_sessions(posts), f"{base}/published", f"{base}/_checkpoints/agg"))
-    return final_sessions(spark.read.parquet(f"{base}/published"))
+    return final_sessions(chosen_attempts(spark.read.parquet(f"{base}/published")))
 
 
 def running_topic_polarity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,9 +302,11 @@ def keyword_alert_stream(spark: SparkSession, data_dir: str, keyword: str = "the
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "negative_posts"))
     alerts_table = f"{base}/alerts"
 
+    publish_counts = batch_publisher(f"{base}/published")
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         crossing = batch.where(F.col("negative_posts") >= threshold)
-        crossing.write.mode("overwrite").parquet(f"{base}/published/_batch={batch_id}")
+        publish_counts(crossing, batch_id)
         merge_new_keys(spark, crossing, alerts_table, "window_start")
 
     q = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{base}/_checkpoints/agg")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,17 +24,29 @@ def start_append(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
 
 
 def batch_publisher(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A foreachBatch function writing each micro-batch's rows to path/_batch=<id>.
+    """A foreachBatch function appending each micro-batch's rows under path/_batch=<id>.
 
-    Writing a batch twice (after a restart) overwrites the same folder, so the
-    published history is exact even though foreachBatch is at-least-once.
+    foreachBatch is at-least-once: after a restart a batch may be written again.
+    Every write carries its own attempt id and nothing is deleted; readers keep
+    one committed attempt per batch (see chosen_attempts), so the published
+    history stays exact.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
+        # Appending into the batch's own folder also writes a schema-only file
+        # for an empty batch, so the published table is readable from the start.
+        (out.withColumn("_attempt", F.lit(uuid.uuid4().hex))
+         .write.mode("append").parquet(f"{path}/_batch={batch_id}"))
     return publish
 
 
+def chosen_attempts(rows: DataFrame) -> DataFrame:
+    """Keep, for every published batch, the rows of a single write attempt."""
+    w = Window.partitionBy("_batch")
+    return (rows.withColumn("_chosen", F.max("_attempt").over(w))
+            .where(F.col("_attempt") == F.col("_chosen")).drop("_attempt", "_chosen"))
+
+
 def start_published(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
                     transform: Callable[[DataFrame], DataFrame] | None = None,
                     trigger: dict | None = None) -> StreamingQuery:
@@ -48,7 +61,7 @@ def latest_per_key(spark: SparkSession, path: str, key: list[str], schema=None)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    rows = reader.parquet(path)
+    rows = chosen_attempts(reader.parquet(path))
     w = Window.partitionBy(*key)
     return (rows.withColumn("_last", F.max("_batch").over(w))
             .where(F.col("_batch") == F.col("_last")).drop("_batch", "_last"))
@@ -56,7 +69,7 @@ def latest_per_key(spark: SparkSession, path: str, key: list[str], schema=None)
 
 def latest_batch(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the last published batch (for streams that publish full tables)."""
-    rows = spark.read.parquet(path)
+    rows = chosen_attempts(spark.read.parquet(path))
     last = rows.agg(F.max("_batch")).first()[0]
     return rows.where(F.col("_batch") == F.lit(last)).drop("_batch")
 
