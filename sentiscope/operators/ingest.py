@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import envelope_safe
 from ..functions.timefmt import batch_key, interval_end
+from .matching import MAX_BROADCAST_TERMS, match_terms
 
 
 def filter_language(posts: DataFrame, langs: Iterable[str] = ("en",), col: str = "lang") -> DataFrame:
@@ -24,14 +25,23 @@ def filter_authors(statuses: DataFrame, accounts: DataFrame, author: Column | No
     return statuses.join(ids, author == F.col("_account"), "left_semi")
 
 
-def track_topics(posts: DataFrame, topics: DataFrame, text: Column, topic_col: str = "topic") -> DataFrame:
-    """Keep posts that mention any topic, ignoring case, once each (a broadcast semi join).
+def track_topics(posts: DataFrame, topics: DataFrame, text: Column, topic_col: str = "topic",
+                 limit: int = MAX_BROADCAST_TERMS) -> DataFrame:
+    """Keep posts that mention any topic, ignoring case, once each.
 
-    Topics are used as given, trimmed; empty ones are ignored.
+    Topics are used as given, trimmed; empty ones are ignored. A topic list
+    proven small by a count is broadcast into a semi join; a longer one (batch
+    only) is matched by the exact n-gram join and reduced to one row per post.
     """
     tracked = (topics.select(F.lower(F.trim(F.col(topic_col))).alias("_topic"))
                .where(F.col("_topic") != "").distinct())
-    return posts.join(F.broadcast(tracked), F.lower(text).contains(F.col("_topic")), "left_semi")
+    if tracked.count() <= limit:
+        return posts.join(F.broadcast(tracked), F.lower(text).contains(F.col("_topic")), "left_semi")
+    if posts.isStreaming:
+        raise ValueError(f"a stream can track at most {limit} topics")
+    keyed = posts.withColumn("_row", F.monotonically_increasing_id()).withColumn("_lower", F.lower(text))
+    hits = match_terms(keyed, tracked, text_col="_lower", term_col="_topic", limit=limit)
+    return hits.dropDuplicates(["_row"]).drop("_row", "_lower", "_topic")
 
 
 def to_envelopes(posts: DataFrame, tag: Column | str, text: Column | str, date: Column) -> DataFrame:

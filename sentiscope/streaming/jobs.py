@@ -21,7 +21,7 @@ from ..functions.text import normalize, resolve_text
 from ..functions.timefmt import batch_key, hour_of, interval_end
 from ..operators.envelopes import rejection_reason, split_envelopes
 from ..operators.ingest import track_topics
-from ..operators.matching import tracked_topics
+from ..operators.matching import match_terms, tracked_topics
 from ..operators.posts import Scorer, merge_new_keys
 from ..plans.common import scorer_for
 from ..session import new_work_dir, prepare
@@ -192,7 +192,7 @@ def windowed_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_topic_mentions_stream_df(posts: DataFrame, topics: DataFrame, hours: int = 1,
                                      slide_minutes: int = 10, lateness_minutes: int = 60) -> DataFrame:
     """Posts per tracked topic in sliding windows of created_at, late posts dropped per window."""
-    matched = posts.join(F.broadcast(topics), F.col("text").contains(F.col("topic")))
+    matched = match_terms(posts, topics)
     windows = matched.withWatermark("created_at", f"{hours * 60 + lateness_minutes} minutes").select(
         F.window("created_at", f"{hours} hours", f"{slide_minutes} minutes").alias("w"), "topic", "received_at")
     on_time = windows.where(F.col("received_at") <= F.col("w.end") + F.expr(f"INTERVAL {lateness_minutes} MINUTES"))
@@ -260,8 +260,7 @@ def running_topic_polarity_stream(spark: SparkSession, data_dir: str) -> DataFra
     base = new_work_dir(spark, "running_topic_polarity")
     posts = _scored_distinct(spark, data_dir, base, scorer_for(spark, data_dir))
     topics = tracked_topics(read_table(spark, data_dir, "topics")).persist()
-    counts = (posts.join(F.broadcast(topics), F.col("text").contains(F.col("topic")))
-              .groupBy("topic").agg(*polarity_counts()))
+    counts = match_terms(posts, topics).groupBy("topic").agg(*polarity_counts())
 
     def with_zeros(batch: DataFrame) -> DataFrame:
         return topics.join(batch, "topic", "left").fillna(0, ["positive", "negative", "neutral"])
