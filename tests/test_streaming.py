@@ -173,3 +173,48 @@ def test_sliding_windows_match_batch_rule(spark, sf001):
     got = jobs.sliding_topic_mentions_stream(spark, sf001).select("window_start", "topic", "posts")
     assert bag(got.collect()) == bag(batch.collect())
     assert interval_end is not None
+
+
+def test_append_mode_emits_each_closed_window_once(spark, sf001, scratch):
+    base = scratch
+    posts = jobs._scored_distinct(spark, sf001, base, Scorer(read_table(spark, sf001, "lexicon")))
+    run(start_append(jobs.windowed_sentiment_stream_df(posts), f"{base}/windows", f"{base}/ckpt_w"))
+    emitted = spark.read.parquet(f"{base}/windows").collect()
+    final = {r.window_start: tuple(r) for r in jobs.windowed_sentiment_stream(spark, sf001).collect()}
+    starts = [r.window_start for r in emitted]
+    assert len(starts) == len(set(starts)) and len(starts) > 0
+    last_created = read_table(spark, sf001, "statuses").agg(F.max("created_at")).first()[0]
+    for r in emitted:
+        assert tuple(r) == final[r.window_start]
+        assert r.window_end + pd.Timedelta(minutes=70) <= last_created
+
+
+def test_bad_batch_does_not_stop_the_stream(spark, sf001, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(landing, "a"))
+    # Made-up feed lines for the test: the first file holds only malformed lines.
+    bad = pd.DataFrame({"value": ["no tabs", "", "a\tb\tc\td"],
+                        "arrived_at": pd.to_datetime(["2026-03-02 00:00:01"] * 3, utc=True)})
+    bad.to_parquet(os.path.join(landing, "a", "feed_lines.parquet"), index=False, coerce_timestamps="us")
+    scorer = Scorer(read_table(spark, sf001, "lexicon"))
+
+    def run_once():
+        lines = (spark.readStream.schema("value string, arrived_at timestamp")
+                 .option("recursiveFileLookup", "true").parquet(landing))
+        archive, rejected = jobs.envelope_streams(lines, scorer, "wide")
+        run(start_append(archive, f"{scratch}/archive", f"{scratch}/ck_a", fmt="csv",
+                         partition_by=("batch_key",), options=CSV_WRITE))
+        run(start_append(rejected, f"{scratch}/rejected", f"{scratch}/ck_r"))
+
+    run_once()
+    assert spark.read.parquet(f"{scratch}/rejected").count() == 3
+    good = pd.DataFrame({"value": ["tw\ta sunny day\t2026-03-02"],
+                         "arrived_at": pd.to_datetime(["2026-03-02 00:00:07"], utc=True)})
+    os.makedirs(os.path.join(landing, "b"))
+    good.to_parquet(os.path.join(landing, "b", "feed_lines.parquet"), index=False, coerce_timestamps="us")
+    run_once()
+    from sentiscope.sources.archive import read_wide
+
+    rows = read_wide(spark, f"{scratch}/archive").collect()
+    assert [(r.tag, r.text, r.batch_key) for r in rows] == [("tw", "a sunny day", "2026-03-02_00_00_10")]
+    assert spark.read.parquet(f"{scratch}/rejected").count() == 3
