@@ -1,22 +1,32 @@
 """Substring matching of rows against a list of terms (topics, search terms).
 
-The common case is a short list: it is broadcast and tested against each row
-(a broadcast nested loop join), after a count proves it small. A longer list
-switches to an exact equi-join on character n-grams: a term occurs in a text
-only if the text holds the term's first n characters, so rows emit their
-distinct n-grams, join the terms on their leading n-gram and then test the
-whole term. Both plans return one row per (row, matching term).
+Three exact plans, chosen by the size of the term list (counted first):
+
+* up to MAX_NESTED_LOOP_TERMS: the list is broadcast and every row is tested
+  against every term in the JVM (a broadcast nested loop join);
+* up to MAX_BROADCAST_TERMS: the list travels to each Python worker, which
+  builds one Aho-Corasick automaton per task and finds all terms of a text in
+  a single pass over it, whatever the number of terms (Arrow-batched pandas UDF);
+* beyond: an equi-join on character n-grams. A term occurs in a text only if
+  the text holds the term's first n characters, so rows emit their distinct
+  n-grams, join the terms on their leading n-gram and test the whole term.
+
+All return one row per (row, matching term).
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.text import clean_topic
 
-# Largest term list tested by broadcast; beyond it the n-gram join is used.
-MAX_BROADCAST_TERMS = 20_000
+# Largest term list tested pair by pair in the JVM.
+MAX_NESTED_LOOP_TERMS = 64
+# Largest term list shipped to the workers; beyond it the n-gram join is used.
+MAX_BROADCAST_TERMS = 1_000_000
 GRAM = 3
 
 
@@ -37,11 +47,48 @@ def match_terms(rows: DataFrame, terms: DataFrame, text_col: str = "text",
 
     A row appears once for each term it contains. Terms must be distinct and non-empty.
     """
-    if terms.count() <= limit:
+    n = terms.count()
+    if n <= min(limit, MAX_NESTED_LOOP_TERMS):
         return rows.join(F.broadcast(terms), F.col(text_col).contains(F.col(term_col)))
+    if n <= limit:
+        return _automaton_join(rows, terms, text_col, term_col)
     return _gram_join(rows, terms, text_col, term_col)
 
 
+def _automaton_join(rows: DataFrame, terms: DataFrame, text_col: str, term_col: str) -> DataFrame:
+    """Find every term in each text with one Aho-Corasick pass; the list is proven bounded."""
+    values = [r[0] for r in terms.select(term_col).collect()]
+    extra = [c for c in terms.columns if c != term_col]
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def found(texts: pd.Series) -> pd.Series:
+        automaton = _automaton(values)
+        return pd.Series([[] if t is None else sorted({w for _, w in automaton.iter(t)}) for t in texts])
+
+    hits = rows.withColumn(term_col, F.explode(found(F.col(text_col))))
+    if extra:
+        hits = hits.join(terms, term_col)
+    return hits
+
+
+_AUTOMATA: dict[int, object] = {}
+
+
+def _automaton(values: list[str]):
+    """One automaton per term list per worker process."""
+    key = id(values)
+    if key not in _AUTOMATA:
+        import ahocorasick
+
+        a = ahocorasick.Automaton()
+        for v in values:
+            a.add_word(v, v)
+        a.make_automaton()
+        _AUTOMATA.clear()
+        _AUTOMATA[key] = a
+    return _AUTOMATA[key]
+
+
 def _gram_join(rows: DataFrame, terms: DataFrame, text_col: str, term_col: str) -> DataFrame:
     n = GRAM
     keyed_terms = terms.withColumn("_key", F.substring(F.col(term_col), 1, n))
