@@ -27,8 +27,7 @@ from ..plans.common import scorer_for
 from ..session import new_work_dir, prepare
 from ..sources.archive import CSV_WRITE, read_compact, read_wide
 from ..sources.tables import read_stream_table, read_table
-from .runner import (batch_publisher, chosen_attempts, latest_batch, latest_per_key, run, start_append,
-                     start_published)
+from .runner import batch_publisher, latest_batch, latest_per_key, run, start_append, start_published
 
 # How long a redelivered status id is remembered (arrival time).
 DEDUP_RETENTION = "24 hours"
@@ -223,22 +222,6 @@ def author_sessions_stream_df(posts: DataFrame, gap_minutes: int = 30, lateness_
                     "posts", "score_sum"))
 
 
-def final_sessions(published: DataFrame) -> DataFrame:
-    """Resolve published session versions into the final sessions.
-
-    Sessions of an author never overlap once final; a version overlapped by
-    an earlier-starting session of the same author was merged into it later.
-    """
-    from pyspark.sql import Window
-
-    latest = published.withColumn("_last", F.max("_batch").over(Window.partitionBy("author_id", "session_start"))) \
-        .where(F.col("_batch") == F.col("_last")).drop("_last")
-    w = Window.partitionBy("author_id").orderBy("session_start").rowsBetween(Window.unboundedPreceding, -1)
-    return (latest.withColumn("_reach", F.max("session_end").over(w))
-            .where(F.col("_reach").isNull() | (F.col("session_start") >= F.col("_reach")))
-            .drop("_reach", "_batch"))
-
-
 def author_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay statuses into per-author sessions separated by thirty idle minutes."""
     prepare(spark)
@@ -247,7 +230,8 @@ def author_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     from .sessions import author_sessions
 
     run(start_published(author_sessions(posts), f"{base}/published", f"{base}/_checkpoints/agg"))
-    return final_sessions(chosen_attempts(spark.read.parquet(f"{base}/published")))
+    latest = latest_per_key(spark, f"{base}/published", ["author_id", "session_start"])
+    return latest.where(F.col("posts") > 0)
 
 
 def running_topic_polarity_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ an interval [start, last] with its post count and score sum. New posts and
 kept sessions are merged when they are closer than the gap; sessions whose
 end (last + gap) has fallen behind the watermark are final and leave the
 state. Every call emits the sessions it touched, so the latest version of
-each session is always published.
+each session is always published; when a merge retires a session's start, a
+tombstone (posts = 0) is emitted for that start, so the final sessions are
+simply the latest version of every (author, session_start) with posts > 0.
 """
 
 from __future__ import annotations
@@ -49,6 +51,7 @@ def _sessionizer(gap_us: int):
         if state.exists:
             starts, lasts, posts, sums = state.get
             kept = list(zip(starts, lasts, posts, sums))
+        old_starts = {x[0] for x in kept}
         fresh: list[tuple[int, int, int, float]] = []
         if not state.hasTimedOut:
             for pdf in batches:
@@ -63,7 +66,9 @@ def _sessionizer(gap_us: int):
             state.setTimeoutTimestamp(max(x[1] for x in open_) // 1000 + gap_us // 1000)
         else:
             state.remove()
-        touched = sessions if fresh or state.hasTimedOut else []
+        touched = list(sessions) if fresh or state.hasTimedOut else []
+        retired = sorted(old_starts - {x[0] for x in sessions})
+        touched += [(start, start - gap_us, 0, 0.0) for start in retired]
         if touched:
             yield pd.DataFrame({
                 "author_id": [author] * len(touched),

@@ -218,3 +218,36 @@ def test_bad_batch_does_not_stop_the_stream(spark, sf001, scratch):
     rows = read_wide(spark, f"{scratch}/archive").collect()
     assert [(r.tag, r.text, r.batch_key) for r in rows] == [("tw", "a sunny day", "2026-03-02_00_00_10")]
     assert spark.read.parquet(f"{scratch}/rejected").count() == 3
+
+
+def test_sessionizer_retires_merged_starts(spark, scratch):
+    import datetime as dt
+
+    from sentiscope.streaming.sessions import author_sessions
+
+    landing = os.path.join(scratch, "posts")
+    t0 = pd.Timestamp("2026-03-02 10:00:00", tz="UTC")
+
+    def land(name, minutes):
+        os.makedirs(os.path.join(landing, name))
+        df = pd.DataFrame({"author_id": [1] * len(minutes),
+                           "created_at": [t0 + pd.Timedelta(minutes=m) for m in minutes],
+                           "score": [1.0] * len(minutes)})
+        df["received_at"] = df["created_at"] + pd.Timedelta(minutes=1)
+        df.to_parquet(os.path.join(landing, name, "p.parquet"), index=False, coerce_timestamps="us")
+
+    def run_once():
+        s = (spark.readStream.schema("author_id long, created_at timestamp, score double, received_at timestamp")
+             .option("recursiveFileLookup", "true").parquet(landing))
+        from sentiscope.streaming.runner import start_published
+        run(start_published(author_sessions(s), f"{scratch}/pub", f"{scratch}/ck"))
+
+    land("a", [0, 50])      # two sessions: starts 10:00 and 10:50
+    run_once()
+    land("b", [25])         # bridges them into one session starting 10:00
+    run_once()
+    from sentiscope.streaming.runner import latest_per_key
+
+    final = latest_per_key(spark, f"{scratch}/pub", ["author_id", "session_start"]).where("posts > 0").collect()
+    assert [(r.posts, r.session_start.replace(tzinfo=None)) for r in final] == [(3, dt.datetime(2026, 3, 2, 10, 0))]
+    assert dt is not None
