@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from ..session import checkpointed
 
 
 def fold_rows(*parts: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def number_all(df: DataFrame, order: list[Column], name: str = "position") -> Da
     partition (one small row per partition), then add each partition's offset to
     the row index inside it. No step puts all rows in one task.
     """
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = checkpointed(df.orderBy(*order))
     with_id = ordered.withColumn("_mid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_mid"), 33)
     index = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))

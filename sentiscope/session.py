@@ -78,3 +78,19 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Location of one input table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def checkpointed(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the shared folder.
+
+    The input is cached (memory, spilling to disk) while the checkpoint is
+    written, so it is computed once rather than once for the action and again
+    for the checkpoint files.
+    """
+    from pyspark import StorageLevel
+
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
