@@ -75,9 +75,9 @@ def register_score_function(spark: SparkSession, scorer: Scorer, name: str = "se
 def score_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rescore the wide archive's stored texts in SQL next to their stored scores."""
     register_score_function(spark, scorer_for(spark, data_dir))
-    read_table(spark, data_dir, "wide_archive").createOrReplaceTempView("wide_archive")
+    read_table(spark, data_dir, "wide_archive").createOrReplaceTempView("wide_archive_rows")
     return spark.sql("SELECT batch_dir, text, score AS stored_score, sentiment_score(text) AS sql_score "
-                     "FROM wide_archive")
+                     "FROM wide_archive_rows")
 
 
 def compact_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
