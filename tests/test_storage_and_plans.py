@@ -122,3 +122,21 @@ def test_ranked_positions_are_dense(spark, sf001):
 def test_column_pruning_reaches_the_scan(spark, sf001):
     plan = _plan(statuses.arrival_lag_report(spark, sf001))
     assert "ReadSchema: struct<created_at:timestamp,received_at:timestamp>" in plan
+
+
+def test_envelope_file_job_round_trips_its_csv(spark, odd, scratch):
+    from pyspark.sql import types as T
+
+    from sentiscope.functions.timefmt import strict_date
+    from sentiscope.plans import feed
+    from sentiscope.sources.archive import CSV_READ
+
+    feed.score_envelope_file(spark, odd, f"{scratch}/wide", f"{scratch}/rejected")
+    schema = T.StructType([T.StructField(n, t) for n, t in [("tag", T.StringType()), ("text", T.StringType()),
+                                                             ("score", T.DoubleType()), ("ingest_date", T.StringType())]])
+    back = (spark.read.schema(schema).options(**CSV_READ).csv(f"{scratch}/wide")
+            .select(F.coalesce("tag", F.lit("")).alias("tag"), F.coalesce("text", F.lit("")).alias("text"),
+                    "score", strict_date("ingest_date").alias("ingest_date")))
+    assert bag(back.collect()) == bag(feed.envelope_file_scoring(spark, odd).collect())
+    lines = read_table(spark, odd, "feed_lines").count()
+    assert back.count() + spark.read.parquet(f"{scratch}/rejected").count() == lines
