@@ -52,3 +52,15 @@ def polarity_classifier(spark: SparkSession, data_dir: str, model_path: str | No
     model.write().save(model_path or new_work_dir(spark, "polarity_model"))
     predicted = to_label.transform(model.transform(data.where(held_out)))
     return predicted.select("post_id", "label", "predicted")
+
+
+def predict_polarity(spark: SparkSession, model_path: str, posts: DataFrame) -> DataFrame:
+    """Label new posts (post_id, text) with a saved polarity model: adds `predicted`."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import IndexToString
+
+    model = PipelineModel.load(model_path)
+    labels = list(model.stages[0].labelsArray[0])
+    to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    scored = to_label.transform(model.transform(posts.withColumn("label", F.lit(labels[0]))))
+    return scored.select(*posts.columns, "predicted")

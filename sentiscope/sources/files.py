@@ -49,3 +49,14 @@ def read_statuses(spark: SparkSession, path: str, streaming: bool = False) -> Da
     prepare(spark)
     reader = spark.readStream if streaming else spark.read
     return reader.schema(schemas.STATUS).option("mode", "PERMISSIVE").json(path)
+
+
+def read_envelope_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Envelope lines landing as text files, as (value, arrived_at) for the stream scorers.
+
+    A text file carries no arrival time per line, so each line takes its
+    file's modification time.
+    """
+    prepare(spark)
+    return (spark.readStream.format("text").load(path)
+            .select("value", F.col("_metadata.file_modification_time").alias("arrived_at")))
