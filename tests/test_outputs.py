@@ -6,7 +6,6 @@ import glob
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from sentiscope.plans import archive, learning, statuses
 from sentiscope.sources.archive import CSV_WRITE

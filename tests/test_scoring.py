@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from sentiscope.functions.lexicon import InlineLexicon, effective_lexicon, validate_lexicon
 from sentiscope.functions.scoring import score_by_join, score_column, score_sql, with_token_bag

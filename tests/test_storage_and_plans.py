@@ -7,7 +7,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from sentiscope.operators.posts import merge_new_keys
 from sentiscope.plans import archive, maintenance, statuses, topics, trends
 from sentiscope.sources.archive import read_compact, read_legacy_batches, read_wide, write_compact, write_wide
 from sentiscope.sources.tables import read_table
