@@ -94,3 +94,4 @@ def checkpointed(df):
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
