@@ -27,7 +27,8 @@ from ..plans.common import scorer_for
 from ..session import new_work_dir, prepare
 from ..sources.archive import CSV_WRITE, read_compact, read_wide
 from ..sources.tables import read_stream_table, read_table
-from .runner import batch_publisher, latest_batch, latest_per_key, run, start_append, start_published
+from .runner import (batch_publisher, evaluated_once, latest_batch, latest_per_key, run, start_append,
+                     start_published, state_partitions)
 
 # How long a redelivered status id is remembered (arrival time).
 DEDUP_RETENTION = "24 hours"
@@ -288,11 +289,14 @@ def keyword_alert_stream(spark: SparkSession, data_dir: str, keyword: str = "the
     publish_counts = batch_publisher(f"{base}/published")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        crossing = batch.where(F.col("negative_posts") >= threshold)
-        publish_counts(crossing, batch_id)
-        merge_new_keys(spark, crossing, alerts_table, "window_start")
-
-    q = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{base}/_checkpoints/agg")
-         .foreachBatch(publish).trigger(availableNow=True).start())
+        with evaluated_once(batch) as rows:
+            crossing = rows.where(F.col("negative_posts") >= threshold)
+            publish_counts(crossing, batch_id)
+            merge_new_keys(spark, crossing, alerts_table, "window_start")
+
+    w = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{base}/_checkpoints/agg")
+         .foreachBatch(publish).trigger(availableNow=True))
+    with state_partitions(spark):
+        q = w.start()
     run(q)
     return latest_per_key(spark, f"{base}/published", ["window_start"])

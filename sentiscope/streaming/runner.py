@@ -4,12 +4,32 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start streams with n state partitions (default: the cluster's parallelism).
+
+    A stream keeps the partition count of its stateful operators for its whole
+    life, in its checkpoint; sizing it to the cores that run it, rather than
+    to the session's batch shuffle setting, avoids many near-empty state
+    stores. The session setting is restored once the stream has started.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def start_append(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                  partition_by: tuple[str, ...] = (), options: dict[str, str] | None = None,
                  trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
@@ -20,7 +40,8 @@ def start_append(df: DataFrame, path: str, checkpoint: str, fmt: str = "parquet"
         w = w.partitionBy(*partition_by)
     if name:
         w = w.queryName(name)
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    with state_partitions(df.sparkSession):
+        return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def batch_publisher(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
@@ -32,14 +53,31 @@ def batch_publisher(path: str, transform: Callable[[DataFrame], DataFrame] | Non
     history stays exact.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        # Appending into the batch's own folder also writes a schema-only file
-        # for an empty batch, so the published table is readable from the start.
-        (out.withColumn("_attempt", F.lit(uuid.uuid4().hex))
-         .write.mode("append").parquet(f"{path}/_batch={batch_id}"))
+        with evaluated_once(batch) as rows:
+            out = transform(rows) if transform else rows
+            # Appending into the batch's own folder also writes a schema-only file
+            # for an empty batch, so the published table is readable from the start.
+            (out.withColumn("_attempt", F.lit(uuid.uuid4().hex))
+             .write.mode("append").parquet(f"{path}/_batch={batch_id}"))
     return publish
 
 
+@contextmanager
+def evaluated_once(batch: DataFrame):
+    """Run a micro-batch's plan once over all its partitions and serve it from a cache.
+
+    A stateful operator must finish every partition of every micro-batch;
+    joins or adaptive re-planning downstream could otherwise skip some. The
+    cache also keeps later uses of the batch from running the stream twice.
+    """
+    cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def chosen_attempts(rows: DataFrame) -> DataFrame:
     """Keep, for every published batch, the rows of a single write attempt."""
     w = Window.partitionBy("_batch")
@@ -51,9 +89,10 @@ def start_published(df: DataFrame, path: str, checkpoint: str, output_mode: str
                     transform: Callable[[DataFrame], DataFrame] | None = None,
                     trigger: dict | None = None) -> StreamingQuery:
     """Run a stateful stream whose every micro-batch output is published under path."""
-    return (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-            .foreachBatch(batch_publisher(path, transform))
-            .trigger(**(trigger or {"availableNow": True})).start())
+    w = (df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+         .foreachBatch(batch_publisher(path, transform)).trigger(**(trigger or {"availableNow": True})))
+    with state_partitions(df.sparkSession):
+        return w.start()
 
 
 def latest_per_key(spark: SparkSession, path: str, key: list[str], schema=None) -> DataFrame:
