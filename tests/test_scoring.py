@@ -107,3 +107,12 @@ def test_both_plans_agree_on_landed_statuses(spark, sf001):
     join = {r.post_id: r.score for r in score_by_join(p, lex).collect()}
     assert expr == join
     assert any(v != 0 for v in expr.values())
+
+
+def test_unusable_lexicon_is_rejected_before_scoring(spark):
+    rows = [(1, None, 3), (2, "cool", None)]
+    lex = spark.createDataFrame(rows, "line_no int, token string, weight int")
+    with pytest.raises(ValueError):
+        Scorer(lex)
+    with pytest.raises(ValueError):
+        Scorer(lex, inline_limit=0)
