@@ -5,6 +5,11 @@ the scoring and aggregate streams read that table as a stream, so each of
 them holds at most one stateful operator and its state is bounded by a
 watermark or by the size of its key space.
 
+Downstream streams must take whole micro-batches of the distinct-status
+table (no maxFilesPerTrigger on it): each dedup batch writes several files
+that all span the batch's time range, and an event-time watermark set by one
+of them would drop rows of the others.
+
 Each `*_stream` function builds the streaming DataFrame; each job function
 of (spark, data_dir) replays a data folder through the stream into a fresh
 folder under the shared work root and returns the final result.

@@ -251,3 +251,30 @@ def test_sessionizer_retires_merged_starts(spark, scratch):
     final = latest_per_key(spark, f"{scratch}/pub", ["author_id", "session_start"]).where("posts > 0").collect()
     assert [(r.posts, r.session_start.replace(tzinfo=None)) for r in final] == [(3, dt.datetime(2026, 3, 2, 10, 0))]
     assert dt is not None
+
+
+def test_windowed_counts_hold_across_micro_batches(spark, sf01, scratch):
+    from sentiscope import schemas
+    from sentiscope.functions.text import normalize, resolve_text
+    from sentiscope.streaming.runner import latest_per_key, start_published
+
+    table = pq.read_table(os.path.join(sf01, "statuses.parquet")).to_pandas()
+    table = table.sort_values("received_at", kind="stable").reset_index(drop=True)
+    landing = os.path.join(scratch, "statuses")
+    scorer = Scorer(read_table(spark, sf01, "lexicon"))
+    chunks = [table.iloc[k * len(table) // 4:(k + 1) * len(table) // 4] for k in range(4)]
+    for i, chunk in enumerate(chunks):
+        d = os.path.join(landing, f"f{i}")
+        os.makedirs(d)
+        chunk.to_parquet(os.path.join(d, "statuses.parquet"), index=False, coerce_timestamps="us")
+        # Each round: the dedup stream takes the new file, then the window stream takes
+        # that whole dedup batch, as a live pipeline would.
+        raw = spark.readStream.schema(schemas.STATUS).option("recursiveFileLookup", "true").parquet(landing)
+        run(start_append(jobs.distinct_status_stream(raw), f"{scratch}/distinct", f"{scratch}/ck_d"))
+        posts = (spark.readStream.schema(schemas.STATUS).parquet(f"{scratch}/distinct")
+                 .select("created_at", "received_at", normalize(F.coalesce(resolve_text(), F.lit(""))).alias("text")))
+        posts = scorer.add_score(posts, "text")
+        run(start_published(jobs.windowed_sentiment_stream_df(posts), f"{scratch}/pub", f"{scratch}/ck_w"))
+    got = {r.window_start: (r.posts, r.positive, r.negative, r.neutral, r.score_sum)
+           for r in latest_per_key(spark, f"{scratch}/pub", ["window_start"]).collect()}
+    assert got == _windowed_reference(spark, sf01)
