@@ -96,4 +96,5 @@ def document_loss_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document is like those labelled as good and harmless than like all documents."""
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     good = corpus_table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+    good = good.hint("merge")  # labels grow with the documents, so the plan is the one for many of them at any size
     return loss_differences(docs, docs.join(good, "doc_id", "left_semi"), docs)
