@@ -19,9 +19,9 @@ from .groups import corpus_table
 #: How byte-level vocabularies split a text before merging.
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Texts are merged together in runs of about so many characters.
-RUN_CHARACTERS = 4_000_000
+RUN_CHARACTERS = 2_000_000
 #: Pre-tokens that a task remembers between runs.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: No token.
 NONE = (1 << 20) - 1
 
@@ -203,25 +203,46 @@ class Encoder:
         return ids, first[np.r_[0, np.cumsum([len(x) for x in split])]]
 
 
-def encoded(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", ids_column: str = "ids") -> DataFrame:
+class Decoder:
+    """Turns token ids back into text."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.data = np.frombuffer(b"".join(vocabulary.bytes), dtype=np.uint8)
+        self.first = np.r_[0, np.cumsum([len(x) for x in vocabulary.bytes])]
+
+    def decode(self, ids: np.ndarray, first: np.ndarray) -> list[str]:
+        """The text of each slice of ids; bytes that are no UTF-8 become U+FFFD."""
+        data, begins = _take(self.data, self.first, ids)
+        begins = begins[first]
+        return [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(begins, begins[1:])]
+
+
+def encoded(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text", ids_column: str = "ids",
+            decoded_column: str | None = None) -> DataFrame:
     """The documents with the token ids of their whole texts, as an array column.
 
     Special tokens are not added, but their strings in a text become those tokens. Null and empty texts have no
-    tokens. Every row keeps its other columns; a column that already has the new one's name gives way to it.
+    tokens. With decoded_column, the text that the ids stand for is added too, to check the round trip. Every row keeps
+    its other columns; one named like a new column gives way to it.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    others = docs.drop(ids_column) if ids_column != text_column else docs
+    others = docs.drop(ids_column, *([decoded_column] if decoded_column else []))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder, decoder = Encoder(shared.value), Decoder(shared.value)
         for batch in batches:
             for at, texts in text_runs(batch.column(text_column)):
                 ids, first = encoder.encode(texts)
                 part = batch.slice(at, len(texts))
-                yield pa.record_batch([*part.columns, pa.ListArray.from_arrays(first.astype(np.int32), ids.astype(np.int32))],
-                                      names=[*batch.schema.names, ids_column])
+                columns = [*part.columns, pa.ListArray.from_arrays(first.astype(np.int32), ids.astype(np.int32))]
+                names = [*batch.schema.names, ids_column]
+                if decoded_column:
+                    columns.append(pa.array(decoder.decode(ids, first), pa.string()))
+                    names.append(decoded_column)
+                yield pa.record_batch(columns, names=names)
 
-    return others.mapInArrow(each, _with(others, ids_column, "array<int>"))
+    schema = _with(others, ids_column, "array<int>")
+    return others.mapInArrow(each, schema.add(decoded_column, "string") if decoded_column else schema)
 
 
 def decoded(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids", text_column: str = "decoded") -> DataFrame:
@@ -233,17 +254,13 @@ def decoded(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids", te
     others = docs.drop(text_column)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = shared.value.bytes
-        data = np.frombuffer(b"".join(tokens), dtype=np.uint8)
-        first = np.r_[0, np.cumsum([len(x) for x in tokens])]
+        decoder = Decoder(shared.value)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 lists = part.column(ids_column)
-                sizes = np.array([len(x) if x.is_valid else 0 for x in lists])
-                text, begins = _take(data, first, lists.flatten().to_numpy())
-                begins = begins[np.r_[0, np.cumsum(sizes)]]
-                texts = [text[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(begins, begins[1:])]
+                sizes = [len(x) if x.is_valid else 0 for x in lists]
+                texts = decoder.decode(lists.flatten().to_numpy(), np.r_[0, np.cumsum(sizes)])
                 yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text_column])
 
     return others.mapInArrow(each, _with(others, text_column, "string"))
@@ -296,7 +313,7 @@ def document_tokens(spark: SparkSession, data_dir: str, vocabulary_path: str | N
     """Digests of each document's token ids and of the text decoded from them."""
     vocabulary = Vocabulary.read(vocabulary_path or default_vocabulary())
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    tokens = decoded(encoded(docs, vocabulary).select("doc_id", "ids"), vocabulary)
+    tokens = encoded(docs, vocabulary, decoded_column="decoded")
     return tokens.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                          F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                          F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
