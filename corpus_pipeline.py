@@ -43,7 +43,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with their token ids, and whether these decode to the text."""
     vocabulary = bpe.Vocabulary.read(bpe.default_vocabulary())
-    tokens = bpe.decoded(bpe.encoded(docs, vocabulary), vocabulary)
+    tokens = bpe.encoded(docs, vocabulary, decoded_column="decoded")
     return tokens.withColumn("exact", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
 
 
