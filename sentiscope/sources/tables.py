@@ -22,12 +22,12 @@ def read_stream_table(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one input table as an unbounded file stream.
 
-    New Parquet files landing in the folder become new micro-batches; the
-    stream source's log makes restarts pick up exactly where they stopped.
+    The table is a Parquet file or a folder of part files; new files landing in the folder become new micro-batches.
+    The stream source's log makes restarts pick up exactly where they stopped.
     """
     prepare(spark)
-    reader = (spark.readStream.schema(schemas.TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    # As a pattern, the path may name a single file; Spark takes a plain path to stream for a folder.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}[.]parquet")

@@ -278,3 +278,11 @@ def test_windowed_counts_hold_across_micro_batches(spark, sf01, scratch):
     got = {r.window_start: (r.posts, r.positive, r.negative, r.neutral, r.score_sum)
            for r in latest_per_key(spark, f"{scratch}/pub", ["window_start"]).collect()}
     assert got == _windowed_reference(spark, sf01)
+
+
+def test_streams_read_single_files_and_folders_of_part_files_alike(spark, sf001, scratch):
+    for name in ("statuses", "feed_lines", "lexicon", "topics"):
+        read_table(spark, sf001, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.status_dedup_stream, jobs.rejected_line_monitor_stream, jobs.running_topic_polarity_stream):
+        one_file = bag(job(spark, sf001).toPandas())
+        assert one_file and one_file == bag(job(spark, scratch).toPandas())
