@@ -12,7 +12,8 @@ Two plans compute it:
   adds weight * run^2 over runs of equal tokens. No shuffle and no join; it runs
   the same in batch and in append-mode streams.
 * the join plan (lexicons too large to inline): explode tokens, join the
-  lexicon, count per post and token and add up per post. It needs a post id.
+  lexicon, count per post and token and add up per post, by the post's id or,
+  for rows without one, by their place in the input.
 """
 
 from __future__ import annotations
@@ -127,6 +128,24 @@ def score_by_join(df: DataFrame, lexicon: DataFrame, id_col: str = "post_id",
             .drop("_s"))
 
 
+def score_rows_by_join(df: DataFrame, lexicon: DataFrame, text_col: str = "text", out: str = "score") -> DataFrame:
+    """Join plan for rows without an id, such as those of a scan.
+
+    Rows are numbered by their place and take one path through the explode, the join and the sum, so each number is
+    made once. The row itself travels with its first token only. The input must come in a repeatable order.
+    """
+    eff = effective_lexicon(lexicon).where(F.col("weight") != 0)
+    numbered = with_token_bag(df, text_col, "_bag").select(
+        F.monotonically_increasing_id().alias("_place"), F.struct(*df.columns).alias("_row"), "_bag")
+    exploded = numbered.select("_place", "_row", F.posexplode_outer("_bag").alias("_pos", "_e")).select(
+        "_place", F.when(F.coalesce("_pos", F.lit(0)) == 0, F.col("_row")).alias("_row"),
+        F.col("_e.token").alias("token"), F.col("_e.tf").alias("_tf"))
+    hits = F.col("weight").cast("long") * F.col("_tf") * F.col("_tf")
+    return (exploded.join(eff, "token", "left").groupBy("_place")
+            .agg(F.first("_row", ignorenulls=True).alias("_row"), F.coalesce(F.sum(hits), F.lit(0)).alias("_s"))
+            .select("_row.*", F.col("_s").cast("double").alias(out)))
+
+
 def polarity(score: Column | str) -> Column:
     """'positive', 'negative' or 'neutral' by the sign of the score; null for null."""
     s = F.col(score) if isinstance(score, str) else score

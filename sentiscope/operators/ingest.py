@@ -57,9 +57,3 @@ def stamp_batches(posts: DataFrame, time_col: str, seconds: int) -> DataFrame:
     """Add batch_time (end of the epoch-aligned interval holding time_col) and batch_key."""
     return (posts.withColumn("batch_time", interval_end(time_col, seconds))
             .withColumn("batch_key", batch_key("batch_time")))
-
-
-def stamp_processing_batches(posts: DataFrame) -> DataFrame:
-    """Stamp rows with the micro-batch's processing time (fixed within each micro-batch)."""
-    now = F.current_timestamp()
-    return posts.withColumn("batch_time", now).withColumn("batch_key", batch_key(now))

@@ -16,6 +16,8 @@ All return one row per (row, matching term).
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,10 +61,11 @@ def _automaton_join(rows: DataFrame, terms: DataFrame, text_col: str, term_col:
     """Find every term in each text with one Aho-Corasick pass; the list is proven bounded."""
     values = [r[0] for r in terms.select(term_col).collect()]
     extra = [c for c in terms.columns if c != term_col]
+    name = uuid.uuid4().hex
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
     def found(texts: pd.Series) -> pd.Series:
-        automaton = _automaton(values)
+        automaton = _automaton(name, values)
         return pd.Series([[] if t is None else sorted({w for _, w in automaton.iter(t)}) for t in texts])
 
     hits = rows.withColumn(term_col, F.explode(found(F.col(text_col))))
@@ -71,13 +74,12 @@ def _automaton_join(rows: DataFrame, terms: DataFrame, text_col: str, term_col:
     return hits
 
 
-_AUTOMATA: dict[int, object] = {}
+_AUTOMATA: dict[str, object] = {}
 
 
-def _automaton(values: list[str]):
-    """One automaton per term list per worker process."""
-    key = id(values)
-    if key not in _AUTOMATA:
+def _automaton(name: str, values: list[str]):
+    """One automaton per worker process, kept while the same named list is in use."""
+    if name not in _AUTOMATA:
         import ahocorasick
 
         a = ahocorasick.Automaton()
@@ -85,8 +87,8 @@ def _automaton(values: list[str]):
             a.add_word(v, v)
         a.make_automaton()
         _AUTOMATA.clear()
-        _AUTOMATA[key] = a
-    return _AUTOMATA[key]
+        _AUTOMATA[name] = a
+    return _AUTOMATA[name]
 
 
 def _gram_join(rows: DataFrame, terms: DataFrame, text_col: str, term_col: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.lexicon import InlineLexicon, check_lexicon, load_inline
-from ..functions.scoring import score_by_join, score_column
+from ..functions.scoring import score_by_join, score_column, score_rows_by_join
 from ..functions.text import normalize, resolve_text
 
 
@@ -31,7 +31,9 @@ class Scorer:
         if self.inline is not None:
             return df.withColumn(out, score_column(text_col, self.inline))
         if id_col is None:
-            raise ValueError("scoring with a lexicon too large to inline needs a unique id column")
+            if df.isStreaming:
+                raise ValueError("a stream can only be scored with a lexicon small enough to inline")
+            return score_rows_by_join(df, self.lexicon, text_col, out)
         return score_by_join(df, self.lexicon, id_col, text_col, out)
 
 
@@ -73,20 +75,24 @@ def scored_posts(statuses: DataFrame, scorer: Scorer,
     return scorer.add_score(distinct_posts(statuses, extra), "text", "score", id_col="post_id")
 
 
-def merge_new_keys(spark, new_rows: DataFrame, table: str, key: str = "post_id") -> int:
+def merge_new_keys(spark, new_rows: DataFrame, table: str, key: str = "post_id",
+                   among: Column | None = None) -> int:
     """Append to a keyed Parquet table only the rows whose key it does not hold yet.
 
     Reruns and redelivered ids therefore add nothing. Only the key column of the
-    existing table is read for the anti join. Returns the number of rows added.
+    existing table is read for the anti join, and with `among` only the rows that
+    this condition holds for. Returns the number of rows added.
     """
     from pyspark.errors import AnalysisException
 
     fresh = new_rows.dropDuplicates([key])
     try:
-        existing = spark.read.parquet(table).select(key)
-        fresh = fresh.join(existing, key, "left_anti")
-    except AnalysisException:
-        pass
+        existing = spark.read.parquet(table)
+        existing = existing if among is None else existing.where(among)
+        fresh = fresh.join(existing.select(key), key, "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # the table does not exist before the first merge
+            raise
     fresh = fresh.persist()
     try:
         added = fresh.count()

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from .common import scorer_for
+from ..functions.lexicon import effective_lexicon
 from ..functions.scoring import score_sql
-from ..functions.text import normalize
+from ..functions.text import normalize, tokens
 from ..functions.timefmt import batch_key_of_dir, batch_time_of_dir, batch_time_of_key, day_of
+from ..operators.envelopes import split_envelopes
+from ..operators.ingest import stamp_batches
 from ..operators.posts import Scorer
 from ..sources.tables import read_table
 
@@ -40,8 +43,9 @@ def run_rescore_backfill(spark: SparkSession, data_dir: str, output: str,
     from ..functions.timefmt import batch_key
 
     df = archive_rescore_backfill(spark, data_dir, run_date).withColumn("batch_key", batch_key("batch_time"))
-    df.write.mode("append").partitionBy("batch_key").parquet(output)
-    return spark.read.parquet(output).count()
+    replayed = Observation()
+    df.observe(replayed, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy("batch_key").parquet(output)
+    return replayed.get["rows"]
 
 
 def rescore_drift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,41 +94,31 @@ def compact_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_archive(spark: SparkSession, rows: DataFrame, output: str, rows_per_file: int = 2_000_000) -> None:
     """Write rows (day, batch_key, score, text) as a few large Parquet files per day.
 
-    Files per day follow the day's row count, so a very busy day is spread
-    over many tasks. Rows go to files by a hash of the whole row, which is
-    stable when a task is retried. Within each day the rows are sorted by
-    batch_key, so row-group statistics keep batch_key pruning; folders keep
-    day pruning.
+    Rows are dealt out in ranges of day and batch key, so each file holds few
+    batch keys and readers skip the others by its statistics; folders let them
+    skip days. The place in the input parts the rows of a very large batch.
     """
-    per_day = rows.groupBy("day").agg(F.count(F.lit(1)).alias("_n"))
-    files = per_day.select("day", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_file)))
-                           .cast("int").alias("_files"))
-    keyed = rows.join(F.broadcast(files), "day") if per_day.count() <= 100_000 else rows.join(files, "day")
-    bucket = F.pmod(F.xxhash64("day", "batch_key", "score", "text"), F.col("_files"))
-    (keyed.withColumn("_bucket", bucket).repartition("day", "_bucket")
-     .sortWithinPartitions("day", "batch_key").drop("_files", "_bucket")
+    files = max(1, -(-rows.count() // rows_per_file))
+    (rows.withColumn("_place", F.monotonically_increasing_id())
+     .repartitionByRange(files, "day", "batch_key", "_place")
+     .sortWithinPartitions("day", "batch_key").drop("_place")
      .write.mode("errorifexists").partitionBy("day").parquet(output))
 
 
 def publish_table(spark: SparkSession, name: str, location: str) -> None:
-    """Point a catalog table at a new location in one metadata step.
+    """Point a catalog view at the files of a new location in one step.
 
-    Readers resolve the table by name and see either the old or the new
-    files, never a mix.
+    Readers resolve the view by name and see all old or all new rows, never a
+    mix and never a part.
     """
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
-    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{location}`")
 
 
 def archive_compaction(spark: SparkSession, data_dir: str, table: str = "compact_archive_compacted") -> DataFrame:
     """Compact the compact archive into a new version and publish it under a table name.
 
     The new files are written to a fresh folder under the shared work root and
-    the table is switched to them afterwards, so readers never see missing or
+    the published view is switched to them afterwards, so readers never see missing or
     doubled rows. Returns the published table.
     """
     from ..session import new_work_dir
@@ -133,3 +127,46 @@ def archive_compaction(spark: SparkSession, data_dir: str, table: str = "compact
     compact_archive(spark, compact_archive_rows(spark, data_dir), out)
     publish_table(spark, table, out)
     return spark.table(table).select("day", "batch_key", "score", "text")
+
+
+def lexicon_version_diff(spark: SparkSession, data_dir: str, old: str = "lexicon",
+                         new: str = "lexicon_revision") -> DataFrame:
+    """Entries that two lexicon versions don't share, with the archived posts whose score each change moves.
+
+    Only tokens of changed entries are counted, once per post; an absent entry weighs 0.
+    """
+    before, after = (effective_lexicon(read_table(spark, data_dir, name)).select("token", F.col("weight").cast("int").alias(weight))
+                     for name, weight in ((old, "old_weight"), (new, "new_weight")))
+    changes = before.join(after, "token", "full").where(~F.col("old_weight").eqNullSafe(F.col("new_weight")))
+    texts = read_table(spark, data_dir, "compact_archive").select("text").unionAll(
+        read_table(spark, data_dir, "wide_archive").select("text"))
+    held = texts.select(F.explode(F.array_distinct(tokens(normalize(F.coalesce("text", F.lit("")))))).alias("token"))
+    moving = changes.where(F.coalesce("old_weight", F.lit(0)) != F.coalesce("new_weight", F.lit(0))).select("token")
+    posts = held.join(moving, "token").groupBy("token").agg(F.count(F.lit(1)).alias("posts"))
+    change = F.when(F.col("old_weight").isNull(), "added").when(F.col("new_weight").isNull(), "removed")
+    return changes.join(posts, "token", "left").select(
+        "token", change.otherwise("reweighted").alias("change"), "old_weight", "new_weight",
+        F.coalesce("posts", F.lit(0)).alias("posts"))
+
+
+def _lines_of_lost_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines whose two-second batch has no row in the compact archive."""
+    stored = read_table(spark, data_dir, "compact_archive").select(batch_key_of_dir("batch_dir").alias("batch_key"))
+    lines = stamp_batches(read_table(spark, data_dir, "feed_lines"), "arrived_at", 2)
+    return lines.join(stored.distinct(), "batch_key", "left_anti")
+
+
+def lost_batch_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored lines of the batches that never reached the compact archive: score, text, batch_time, batch_key."""
+    valid, _ = split_envelopes(_lines_of_lost_batches(spark, data_dir), keep=("batch_time", "batch_key"))
+    scored = scorer_for(spark, data_dir).add_score(valid, "text", "score")
+    return scored.select("score", F.translate("text", ",", " ").alias("text"), "batch_time", "batch_key")
+
+
+def recover_lost_batches(spark: SparkSession, data_dir: str, archive: str, rejected: str) -> None:
+    """Append the lost batches to an archive table (batch_dir, score, text), and their malformed lines to another."""
+    rows = lost_batch_recovery(spark, data_dir).select(
+        F.concat(F.lit("Tweets."), "batch_key", F.lit(".csv")).alias("batch_dir"), "score", "text")
+    _, malformed = split_envelopes(_lines_of_lost_batches(spark, data_dir), keep=("arrived_at",))
+    malformed.select("value", "arrived_at", "reason").write.mode("append").parquet(rejected)
+    rows.write.mode("append").parquet(archive)

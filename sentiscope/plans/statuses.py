@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import posts, scored, scorer_for
@@ -171,3 +171,12 @@ def status_location_search(spark: SparkSession, data_dir: str, pattern: str = "n
     first_ids = matches.select("post_id").distinct().orderBy("post_id").limit(n)
     return (matches.join(F.broadcast(first_ids), "post_id", "left_semi")
             .dropDuplicates(["post_id"]).orderBy("post_id"))
+
+
+def author_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean post score of each author and week (named by its Monday), and its change from the author's last active week."""
+    weekly = (scored(spark, data_dir, ("author_id", "created_at")).where(F.col("author_id").isNotNull())
+              .groupBy("author_id", F.trunc(day_of("created_at"), "week").alias("week"))
+              .agg(F.count(F.lit(1)).alias("posts"), F.avg("score").alias("score_mean")))
+    before = F.lag("score_mean").over(Window.partitionBy("author_id").orderBy("week"))
+    return weekly.withColumn("change", F.col("score_mean") - before)

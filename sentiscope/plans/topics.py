@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from .common import posts, scored
 from ..functions.scoring import polarity_counts
+from ..functions.text import clean_topic
 from ..functions.timefmt import day_of, hour_of
 from ..operators.matching import match_terms, tracked_topics
 from ..sources.tables import read_table
@@ -76,3 +77,33 @@ def approx_distinct_authors_by_topic(spark: SparkSession, data_dir: str, rsd: fl
     tp = match_terms(posts(spark, data_dir, ("author_id",)), topics)
     return tp.groupBy("topic").agg(F.count(F.lit(1)).alias("posts"),
                                    F.approx_count_distinct("author_id", rsd).cast("double").alias("authors_estimate"))
+
+
+def topic_opinion_by_account(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that lean positive, negative or neutral on each topic; an account counts once however often it posts."""
+    by_account = (_topic_posts(spark, data_dir, ("author_id",)).where(F.col("author_id").isNotNull())
+                  .groupBy("topic", "author_id").agg(F.avg("score").alias("opinion")))
+    return by_account.groupBy("topic").agg(F.count(F.lit(1)).alias("accounts"), *polarity_counts("opinion"),
+                                           F.avg("opinion").alias("opinion_mean"))
+
+
+def trending_effect_on_opinion(spark: SparkSession, data_dir: str, place_id: int = 1) -> DataFrame:
+    """Posts and mean score per topic, apart for posts written while the topic was on a place's trend list.
+
+    Each fetched list holds until the place's next one. Lists are joined by topic and day, so a post meets only the
+    lists of its own day.
+    """
+    responses = read_table(spark, data_dir, "trend_responses").where(F.col("place_id") == place_id)
+    last = read_table(spark, data_dir, "statuses").agg(F.timestamp_micros(F.unix_micros(F.max("created_at")) + 1).alias("last"))
+    following = F.lead("fetched_at").over(Window.partitionBy("place_id").orderBy("fetched_at", "response_id"))
+    listed = (responses.withColumn("until", following).join(F.broadcast(last))
+              .withColumn("until", F.coalesce("until", "last")).where(F.col("until") > F.col("fetched_at"))
+              .select("fetched_at", "until", F.explode("trends").alias("trend"))
+              .select("fetched_at", "until", clean_topic(F.col("trend.name")).alias("topic")).distinct()
+              .select("*", F.explode(F.sequence(day_of("fetched_at"), day_of("until"))).alias("day"), F.lit(True).alias("on_list")))
+    posts_on_topic = _topic_posts(spark, data_dir, ("created_at",)).withColumn("day", day_of("created_at"))
+    p, q = posts_on_topic.alias("p"), listed.alias("q")
+    joined = p.join(q, (F.col("p.topic") == F.col("q.topic")) & (F.col("p.day") == F.col("q.day"))
+                    & (F.col("created_at") >= F.col("fetched_at")) & (F.col("created_at") < F.col("until")), "left")
+    return joined.groupBy("p.topic", F.coalesce("on_list", F.lit(False)).alias("trending")).agg(
+        F.count(F.lit(1)).alias("posts"), F.avg("score").alias("score_mean"))

@@ -120,11 +120,12 @@ def read_wide(spark: SparkSession, root: str) -> DataFrame:
 def read_legacy_batches(spark: SparkSession, root: str, layout: str = "compact") -> DataFrame:
     """Read Tweets.<time>.csv/part-* folders; batch_dir comes from each file's path.
 
-    Checksum and marker files are skipped. The result has the archive table
+    Such folders hold CSV as Spark writes it by default, with quotes escaped by a
+    backslash. Checksum and marker files are skipped. The result has the archive table
     columns (batch_dir plus the layout's fields).
     """
     schema = schemas.COMPACT_CSV if layout == "compact" else schemas.WIDE_CSV
-    df = (spark.read.schema(schema).options(**CSV_READ)
+    df = (spark.read.schema(schema).options(**{**CSV_READ, "escape": "\\"})
           .option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*")
           .csv(root))
     folder = F.regexp_extract(F.col("_metadata.file_path"), "/(Tweets\\.[^/]+\\.csv)/[^/]+$", 1)

@@ -1,24 +1,27 @@
 """The streaming jobs.
 
-Raw statuses first pass a deduplicating stream into a distinct-status table;
-the scoring and aggregate streams read that table as a stream, so each of
-them holds at most one stateful operator and its state is bounded by a
-watermark or by the size of its key space.
+Raw statuses first pass a deduplicating stream into a distinct-status table,
+which finds known ids in the table itself and so needs no state. The scoring
+and aggregate streams read that table as a stream, so each of them holds at
+most one stateful operator and its state is bounded by a watermark or by the
+size of its key space.
 
 Downstream streams must take whole micro-batches of the distinct-status
 table (no maxFilesPerTrigger on it): each dedup batch writes several files
 that all span the batch's time range, and an event-time watermark set by one
 of them would drop rows of the others.
 
-Each `*_stream` function builds the streaming DataFrame; each job function
-of (spark, data_dir) replays a data folder through the stream into a fresh
-folder under the shared work root and returns the final result.
+Each job function takes the new rows of a data folder through its stream and
+returns the result so far. Outputs and checkpoints lie in `work_dir`; a job
+called again with the same one goes on where it stopped. Without one, the job
+starts anew in a fresh folder under the shared work root.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
 from ..functions.scoring import polarity_counts
@@ -28,6 +31,8 @@ from ..operators.envelopes import rejection_reason, split_envelopes
 from ..operators.ingest import track_topics
 from ..operators.matching import match_terms, tracked_topics
 from ..operators.posts import Scorer, merge_new_keys
+from ..operators.search import filter_pattern, search_report
+from ..plans import DEFAULT_PATTERN
 from ..plans.common import scorer_for
 from ..session import new_work_dir, prepare
 from ..sources.archive import CSV_WRITE, read_compact, read_wide
@@ -35,22 +40,28 @@ from ..sources.tables import read_stream_table, read_table
 from .runner import (batch_publisher, evaluated_once, latest_batch, latest_per_key, run, start_append,
                      start_published, state_partitions)
 
-# How long a redelivered status id is remembered (arrival time).
-DEDUP_RETENTION = "24 hours"
+# ---------------------------------------------------------------- distinct statuses
 
+def start_distinct(statuses: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+    """Start a stream that appends each status id once to a Parquet table, however late it arrives.
 
-# ---------------------------------------------------------------- distinct statuses
+    Copies of a status share its arrival time, so a micro-batch is compared only with the stored rows of its own time
+    range; file statistics let Spark skip the others. A batch that is run again after a failure adds nothing twice.
+    """
+    def publish(batch: DataFrame, _: int) -> None:
+        arrival = F.unix_micros("received_at")
+        first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
+        bounds = [F.timestamp_micros(F.lit(x).cast("long")) for x in (first, last)]
+        merge_new_keys(batch.sparkSession, batch, table, "id", F.col("received_at").between(*bounds))
 
-def distinct_status_stream(statuses: DataFrame, retention: str = DEDUP_RETENTION) -> DataFrame:
-    """Pass each status id once; ids are remembered for `retention` of arrival time."""
-    return statuses.withWatermark("received_at", retention).dropDuplicatesWithinWatermark(["id"])
+    return (statuses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+            .trigger(availableNow=True).start())
 
 
 def _distinct_statuses_table(spark: SparkSession, data_dir: str, base: str) -> str:
-    """Replay the data folder's statuses through the dedup stream into base/distinct."""
+    """Replay the data folder's statuses into base/distinct."""
     out = f"{base}/distinct"
-    run(start_append(distinct_status_stream(read_stream_table(spark, data_dir, "statuses")),
-                     out, f"{base}/_checkpoints/distinct"))
+    run(start_distinct(read_stream_table(spark, data_dir, "statuses"), out, f"{base}/_checkpoints/distinct"))
     return out
 
 
@@ -58,9 +69,9 @@ def _read_status_stream(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.schema(schemas.STATUS).parquet(path)
 
 
-def status_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_dedup_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every status id once: post_id, created_at, received_at, lang, author_id."""
-    base = new_work_dir(spark, "status_dedup")
+    base = work_dir or new_work_dir(spark, "status_dedup")
     table = _distinct_statuses_table(spark, data_dir, base)
     return read_table_at(spark, table).select(
         F.col("id").alias("post_id"), "created_at", "received_at", "lang", F.col("user.id").alias("author_id"))
@@ -78,11 +89,12 @@ def scored_status_stream(statuses: DataFrame, topics: DataFrame, scorer: Scorer,
 
     English statuses whose resolved text mentions a tracked topic (ignoring case)
     are normalised, scored, have commas turned into spaces after scoring and
-    are stamped with the end of their arrival batch.
+    are stamped with the end of their arrival batch. Statuses without a text are
+    set aside, whatever their language.
     """
     text = resolve_text()
     english = statuses.where(F.col("lang") == "en")
-    set_aside = english.where(text.isNull())
+    set_aside = statuses.where(text.isNull())
     ranked = topics.where(F.col("rank").between(1, max_rank))
     on_topic = track_topics(english.where(text.isNotNull()), ranked, text)
     rows = on_topic.select(F.col("id").alias("post_id"), F.col("user.id").alias("author_id"),
@@ -95,15 +107,15 @@ def scored_status_stream(statuses: DataFrame, topics: DataFrame, scorer: Scorer,
     return archive, set_aside
 
 
-def status_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def status_stream_scoring(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay statuses through the status scorer; return the compact archive it appended."""
     prepare(spark)
-    base = new_work_dir(spark, "status_stream_scoring")
+    base = work_dir or new_work_dir(spark, "status_stream_scoring")
     distinct = _distinct_statuses_table(spark, data_dir, base)
     archive, set_aside = scored_status_stream(_read_status_stream(spark, distinct),
                                               read_table(spark, data_dir, "topics"),
                                               scorer_for(spark, data_dir))
-    q1 = start_append(archive.repartition("batch_key"), f"{base}/archive", f"{base}/_checkpoints/archive",
+    q1 = start_append(archive.hint("rebalance", "batch_key"), f"{base}/archive", f"{base}/_checkpoints/archive",
                       partition_by=("batch_key",))
     q2 = start_append(set_aside, f"{base}/no_text", f"{base}/_checkpoints/no_text")
     run(q1)
@@ -133,12 +145,12 @@ def envelope_streams(lines: DataFrame, scorer: Scorer, layout: str = "compact",
     return out, rejected.select("value", "arrived_at", "reason")
 
 
-def _run_envelope_scorer(spark: SparkSession, data_dir: str, layout: str) -> str:
+def _run_envelope_scorer(spark: SparkSession, data_dir: str, layout: str, work_dir: str | None) -> str:
     prepare(spark)
-    base = new_work_dir(spark, f"envelope_stream_{layout}")
+    base = work_dir or new_work_dir(spark, f"envelope_stream_{layout}")
     archive, rejected = envelope_streams(read_stream_table(spark, data_dir, "feed_lines"),
                                          scorer_for(spark, data_dir), layout)
-    q1 = start_append(archive.repartition("batch_key"), f"{base}/archive", f"{base}/_checkpoints/archive", fmt="csv",
+    q1 = start_append(archive.hint("rebalance", "batch_key"), f"{base}/archive", f"{base}/_checkpoints/archive", fmt="csv",
                       partition_by=("batch_key",), options=CSV_WRITE)
     q2 = start_append(rejected, f"{base}/rejected", f"{base}/_checkpoints/rejected")
     run(q1)
@@ -146,15 +158,15 @@ def _run_envelope_scorer(spark: SparkSession, data_dir: str, layout: str) -> str
     return f"{base}/archive"
 
 
-def envelope_stream_scoring_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def envelope_stream_scoring_compact(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the feed through the compact scorer; return score, text, batch_time, batch_key."""
-    root = _run_envelope_scorer(spark, data_dir, "compact")
+    root = _run_envelope_scorer(spark, data_dir, "compact", work_dir)
     return read_compact(spark, root).select("score", "text", "batch_time", "batch_key")
 
 
-def envelope_stream_scoring_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def envelope_stream_scoring_wide(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the feed through the wide scorer; return tag, text, score, ingest_date, batch_time, batch_key."""
-    root = _run_envelope_scorer(spark, data_dir, "wide")
+    root = _run_envelope_scorer(spark, data_dir, "wide", work_dir)
     return read_wide(spark, root).select("tag", "text", "score", "ingest_date", "batch_time", "batch_key")
 
 
@@ -185,10 +197,10 @@ def windowed_sentiment_stream_df(posts: DataFrame, minutes: int = 10, lateness_m
                     "posts", "positive", "negative", "neutral", "score_sum"))
 
 
-def windowed_sentiment_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def windowed_sentiment_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay statuses through ten-minute windows; return each window's final counts."""
     prepare(spark)
-    base = new_work_dir(spark, "windowed_sentiment")
+    base = work_dir or new_work_dir(spark, "windowed_sentiment")
     posts = _scored_distinct(spark, data_dir, base, scorer_for(spark, data_dir))
     run(start_published(windowed_sentiment_stream_df(posts), f"{base}/published", f"{base}/_checkpoints/agg"))
     return latest_per_key(spark, f"{base}/published", ["window_start"])
@@ -205,10 +217,10 @@ def sliding_topic_mentions_stream_df(posts: DataFrame, topics: DataFrame, hours:
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "topic", "posts"))
 
 
-def sliding_topic_mentions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sliding_topic_mentions_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay statuses through one-hour windows sliding every ten minutes, per topic."""
     prepare(spark)
-    base = new_work_dir(spark, "sliding_topic_mentions")
+    base = work_dir or new_work_dir(spark, "sliding_topic_mentions")
     distinct = _distinct_statuses_table(spark, data_dir, base)
     posts = _read_status_stream(spark, distinct).select(
         "created_at", "received_at", normalize(F.coalesce(resolve_text(), F.lit(""))).alias("text"))
@@ -218,20 +230,10 @@ def sliding_topic_mentions_stream(spark: SparkSession, data_dir: str) -> DataFra
     return latest_per_key(spark, f"{base}/published", ["window_start", "topic"])
 
 
-def author_sessions_stream_df(posts: DataFrame, gap_minutes: int = 30, lateness_minutes: int = 60) -> DataFrame:
-    """Activity sessions per author: posts closer than the gap share a session."""
-    on_time = posts.where(F.col("received_at") <= F.col("created_at") + F.expr(f"INTERVAL {lateness_minutes} MINUTES"))
-    return (on_time.withWatermark("created_at", f"{lateness_minutes} minutes")
-            .groupBy("author_id", F.session_window("created_at", f"{gap_minutes} minutes").alias("s"))
-            .agg(F.count(F.lit(1)).alias("posts"), F.sum("score").alias("score_sum"))
-            .select("author_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                    "posts", "score_sum"))
-
-
-def author_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_sessions_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay statuses into per-author sessions separated by thirty idle minutes."""
     prepare(spark)
-    base = new_work_dir(spark, "author_sessions")
+    base = work_dir or new_work_dir(spark, "author_sessions")
     posts = _scored_distinct(spark, data_dir, base, scorer_for(spark, data_dir))
     from .sessions import author_sessions
 
@@ -240,14 +242,14 @@ def author_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.where(F.col("posts") > 0)
 
 
-def running_topic_polarity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_topic_polarity_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay statuses into running polarity counts per topic; zero rows for unmentioned topics.
 
     The aggregate runs in complete mode over the topic key space (bounded by
     the topic list); after every batch the full table, zeros included, is published.
     """
     prepare(spark)
-    base = new_work_dir(spark, "running_topic_polarity")
+    base = work_dir or new_work_dir(spark, "running_topic_polarity")
     posts = _scored_distinct(spark, data_dir, base, scorer_for(spark, data_dir))
     topics = tracked_topics(read_table(spark, data_dir, "topics")).persist()
     counts = match_terms(posts, topics).groupBy("topic").agg(*polarity_counts())
@@ -261,10 +263,10 @@ def running_topic_polarity_stream(spark: SparkSession, data_dir: str) -> DataFra
     return result
 
 
-def rejected_line_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_line_monitor_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay feed lines into counts of rejected lines per arrival hour and reason."""
     prepare(spark)
-    base = new_work_dir(spark, "rejected_line_monitor")
+    base = work_dir or new_work_dir(spark, "rejected_line_monitor")
     lines = read_stream_table(spark, data_dir, "feed_lines")
     counts = (lines.withColumn("reason", rejection_reason("value")).where(F.col("reason").isNotNull())
               .groupBy(hour_of("arrived_at").alias("hour"), "reason").agg(F.count(F.lit(1)).alias("lines")))
@@ -273,7 +275,7 @@ def rejected_line_monitor_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def keyword_alert_stream(spark: SparkSession, data_dir: str, keyword: str = "the",
-                         threshold: int = 5) -> DataFrame:
+                         threshold: int = 5, work_dir: str | None = None) -> DataFrame:
     """Replay feed lines and alert on ten-minute arrival windows with many negative keyword posts.
 
     Each micro-batch publishes the windows whose count reached the threshold,
@@ -281,7 +283,7 @@ def keyword_alert_stream(spark: SparkSession, data_dir: str, keyword: str = "the
     alert is sent once, across restarts too.
     """
     prepare(spark)
-    base = new_work_dir(spark, "keyword_alert")
+    base = work_dir or new_work_dir(spark, "keyword_alert")
     lines = read_stream_table(spark, data_dir, "feed_lines")
     valid, _ = split_envelopes(lines, keep=("arrived_at",))
     scored = scorer_for(spark, data_dir).add_score(valid, "text", "score")
@@ -305,3 +307,16 @@ def keyword_alert_stream(spark: SparkSession, data_dir: str, keyword: str = "the
         q = w.start()
     run(q)
     return latest_per_key(spark, f"{base}/published", ["window_start"])
+
+
+def live_archive_search(spark: SparkSession, data_dir: str, pattern: str = DEFAULT_PATTERN, k: int = 5,
+                        work_dir: str | None = None) -> DataFrame:
+    """Score the feed's new lines into an archive and search it together with the stored compact archive.
+
+    One row, as in the archive search report: the k best and k worst posts matching a Java regular expression, and the
+    sum, count and mean of all matching scores.
+    """
+    root = _run_envelope_scorer(spark, data_dir, "compact", work_dir)
+    posts = read_compact(spark, root).select("score", "text").unionByName(
+        read_table(spark, data_dir, "compact_archive").select("score", F.coalesce("text", F.lit("")).alias("text")))
+    return search_report(filter_pattern(posts.where(F.col("score").isNotNull()), pattern), k)

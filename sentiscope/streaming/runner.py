@@ -80,9 +80,8 @@ def evaluated_once(batch: DataFrame):
 
 def chosen_attempts(rows: DataFrame) -> DataFrame:
     """Keep, for every published batch, the rows of a single write attempt."""
-    w = Window.partitionBy("_batch")
-    return (rows.withColumn("_chosen", F.max("_attempt").over(w))
-            .where(F.col("_attempt") == F.col("_chosen")).drop("_attempt", "_chosen"))
+    chosen = rows.groupBy("_batch").agg(F.max("_attempt").alias("_attempt"))
+    return rows.join(chosen, ["_batch", "_attempt"], "left_semi").drop("_attempt")
 
 
 def start_published(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",

@@ -7,7 +7,7 @@ import math
 from collections import Counter
 from pathlib import Path
 
-TABLES = ["statuses", "feed_lines", "compact_archive", "wide_archive", "lexicon", "topics",
+TABLES = ["statuses", "feed_lines", "compact_archive", "wide_archive", "lexicon", "lexicon_revision", "topics",
           "trend_responses", "followed_accounts", "search_requests"]
 
 

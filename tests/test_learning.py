@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from sentiscope.plans import discovery, learning
@@ -19,27 +21,31 @@ def test_classifier_quality_on_held_out_posts(spark, sf01, scratch):
     assert PipelineModel.load(f"{scratch}/model") is not None
 
 
-def test_near_duplicates_group_copies_and_variants(spark, sf001):
-    groups = discovery.near_duplicate_posts(spark, sf001).toPandas()
-    assert (groups.group_posts >= 2).all()
-    assert groups.post_id.is_unique
-    sizes = groups.groupby("group_id").size()
-    assert (sizes == groups.groupby("group_id").group_posts.first()).all()
-    assert (groups.group_id <= groups.post_id).all()
+def _near(a: set, b: set) -> bool:
+    return len(a & b) >= 0.75 * len(a | b)
 
 
-def test_exact_copies_land_in_one_group(spark, sf001):
+def test_near_duplicate_groups_match_a_comparison_of_all_texts(spark, sf001):
     from sentiscope.plans.common import posts
 
-    p = posts(spark, sf001, ())
-    dup_texts = p.groupBy("text").count().where((F.col("count") > 1) & (F.length("text") > 20))
-    members = p.join(dup_texts, "text").select("post_id", "text")
-    groups = discovery.near_duplicate_posts(spark, sf001)
-    joined = members.join(groups, "post_id", "left").toPandas()
-    assert joined.group_id.notna().all()
-    assert (joined.groupby("text").group_id.nunique() == 1).all()
-
-
-def test_theme_clusters_cover_every_post(spark, sf001):
-    out = discovery.post_topic_clusters(spark, sf001, k=4).toPandas()
-    assert out.post_id.is_unique and set(out.cluster) <= set(range(4))
+    found = {r.post_id: r.group_id for r in discovery.near_duplicate_posts(spark, sf001).collect()}
+    texts = {}
+    for r in posts(spark, sf001, ()).where(F.length("text") > 0).collect():
+        texts.setdefault(re.sub(r"[\t-\r\x1c-\x1f ]+", " ", r.text).lower(), []).append(r.post_id)
+    sets = {t: {t[i:i + 5] for i in range(max(1, len(t) - 4))} for t in texts}
+    group = {t: min(ids) for t, ids in texts.items()}
+    near = [(s, t) for s in texts for t in texts if s < t and _near(sets[s], sets[t])]
+    for _ in near:
+        before = dict(group)
+        for s, t in near:
+            group[s] = group[t] = min(group[s], group[t])
+        if group == before:
+            break
+    linked = {t for pair in near for t in pair}
+    assert found and found == {i: group[t] for t in linked for i in texts[t]}
+
+
+def test_themes_cover_every_post_and_none_swallows_nearly_all(spark, sf01):
+    out = discovery.post_topic_clusters(spark, sf01).toPandas()
+    assert out.post_id.is_unique and set(out.cluster) <= set(range(8))
+    assert out.cluster.value_counts(normalize=True).max() < 0.6

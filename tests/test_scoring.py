@@ -116,3 +116,12 @@ def test_unusable_lexicon_is_rejected_before_scoring(spark):
         Scorer(lex)
     with pytest.raises(ValueError):
         Scorer(lex, inline_limit=0)
+
+
+def test_large_lexicons_score_rows_without_an_id_alike(spark, sf001):
+    from sentiscope.operators.posts import Scorer
+    from sentiscope.sources.tables import read_table
+
+    rows, lexicon = read_table(spark, sf001, "compact_archive").select("batch_dir", "text"), read_table(spark, sf001, "lexicon")
+    inline, joined = Scorer(lexicon).add_score(rows), Scorer(lexicon, inline_limit=10).add_score(rows)
+    assert inline.exceptAll(joined).isEmpty() and joined.exceptAll(inline).isEmpty()

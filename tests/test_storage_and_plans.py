@@ -43,6 +43,23 @@ def test_legacy_batch_folders(spark, scratch):
         ("Tweets.2020-04-28_07_51_32.csv", -1.0, "meh"), ("Tweets.2020-04-28_07_51_32.csv", 0.0, "x")]
 
 
+def test_legacy_folders_keep_quoted_text(spark, scratch):
+    # Made-up text, written as Spark writes CSV by default.
+    rows = [("tw", 'say "hi", friend', 2.0, "2020-04-28"), ("tw", "plain", -1.0, "2020-04-28")]
+    df = spark.createDataFrame(rows, "tag string, text string, score double, ingest_date string")
+    df.write.csv(f"{scratch}/Tweets.2020-04-28_07_51_30.csv")
+    back = read_legacy_batches(spark, scratch, "wide").select("tag", "text", "score", "ingest_date")
+    assert bag(back.collect()) == bag(rows)
+
+
+def test_lost_batches_are_recovered_once(spark, sf001, scratch):
+    for name in ("lexicon", "compact_archive", "feed_lines"):
+        read_table(spark, sf001, name).write.parquet(f"{scratch}/{name}.parquet")
+    assert maintenance.lost_batch_recovery(spark, scratch).count() > 0
+    maintenance.recover_lost_batches(spark, scratch, f"{scratch}/compact_archive.parquet", f"{scratch}/rejected")
+    assert maintenance.lost_batch_recovery(spark, scratch).count() == 0
+
+
 def test_merge_into_keyed_table_is_idempotent(spark, sf001, scratch):
     table = f"{scratch}/scored"
     first = statuses.merge_scored_posts(spark, sf001, table)
@@ -67,17 +84,21 @@ def test_compaction_keeps_every_row(spark, odd, scratch):
     assert "PartitionFilters: [isnotnull(day" in pruned._jdf.queryExecution().executedPlan().toString()
 
 
-def test_published_compaction_table(spark, sf001):
+def test_published_compaction_table(spark, sf001, scratch):
     out = maintenance.archive_compaction(spark, sf001, table="compaction_test_table")
     assert out.count() == read_table(spark, sf001, "compact_archive").count()
-    again = maintenance.archive_compaction(spark, sf001, table="compaction_test_table")
-    assert again.count() == out.count()
+    # A next version without some of the days shows exactly its own rows.
+    rows = maintenance.compact_archive_rows(spark, sf001).where(F.dayofmonth("day") % 2 == 0)
+    maintenance.compact_archive(spark, rows, f"{scratch}/next")
+    maintenance.publish_table(spark, "compaction_test_table", f"{scratch}/next")
+    assert spark.table("compaction_test_table").count() == rows.count()
 
 
 def test_backfill_job_writes_partitioned_archive(spark, sf001, scratch):
     n = maintenance.run_rescore_backfill(spark, sf001, f"{scratch}/backfill", dt.date(2026, 4, 1))
     assert n == read_table(spark, sf001, "compact_archive").count()
     assert any(d.startswith("batch_key=") for d in os.listdir(f"{scratch}/backfill"))
+    assert maintenance.run_rescore_backfill(spark, sf001, f"{scratch}/backfill", dt.date(2026, 4, 2)) == n
 
 
 def test_topic_list_json_round_trip(spark, sf001, scratch):

@@ -270,7 +270,7 @@ def test_windowed_counts_hold_across_micro_batches(spark, sf01, scratch):
         # Each round: the dedup stream takes the new file, then the window stream takes
         # that whole dedup batch, as a live pipeline would.
         raw = spark.readStream.schema(schemas.STATUS).option("recursiveFileLookup", "true").parquet(landing)
-        run(start_append(jobs.distinct_status_stream(raw), f"{scratch}/distinct", f"{scratch}/ck_d"))
+        run(jobs.start_distinct(raw, f"{scratch}/distinct", f"{scratch}/ck_d"))
         posts = (spark.readStream.schema(schemas.STATUS).parquet(f"{scratch}/distinct")
                  .select("created_at", "received_at", normalize(F.coalesce(resolve_text(), F.lit(""))).alias("text")))
         posts = scorer.add_score(posts, "text")
@@ -286,3 +286,39 @@ def test_streams_read_single_files_and_folders_of_part_files_alike(spark, sf001,
     for job in (jobs.status_dedup_stream, jobs.rejected_line_monitor_stream, jobs.running_topic_polarity_stream):
         one_file = bag(job(spark, sf001).toPandas())
         assert one_file and one_file == bag(job(spark, scratch).toPandas())
+
+
+def _land(spark, source, folder, part):
+    """Add every second status of a table to another one: those with odd or even ids; the late half may come last."""
+    rows = read_table(spark, source, "statuses").where(F.pmod("id", F.lit(2)) == part)
+    rows.write.mode("append").parquet(f"{folder}/statuses.parquet")
+
+
+def test_jobs_go_on_where_they_stopped_and_keep_late_statuses(spark, sf001, scratch):
+    for name in ("lexicon", "topics"):
+        read_table(spark, sf001, name).write.parquet(f"{scratch}/{name}.parquet")
+    for part in (1, 0):
+        _land(spark, sf001, scratch, part)
+        _land(spark, sf001, scratch, 1)  # delivered again
+        ids = jobs.status_dedup_stream(spark, scratch, work_dir=f"{scratch}/dedup")
+        topics = jobs.running_topic_polarity_stream(spark, scratch, work_dir=f"{scratch}/topics")
+        archive = jobs.status_stream_scoring(spark, scratch, work_dir=f"{scratch}/scoring")
+    assert bag(ids.toPandas()) == bag(jobs.status_dedup_stream(spark, sf001).toPandas())
+    assert bag(topics.toPandas()) == bag(jobs.running_topic_polarity_stream(spark, sf001).toPandas())
+    assert bag(archive.toPandas()) == bag(jobs.status_stream_scoring(spark, sf001).toPandas())
+
+
+def test_statuses_without_text_are_set_aside_in_every_language(spark, odd, scratch):
+    from sentiscope.functions.text import resolve_text
+
+    jobs.status_stream_scoring(spark, odd, work_dir=scratch)
+    expected = read_table(spark, odd, "statuses").where(resolve_text().isNull()).select("id").distinct().count()
+    assert expected and spark.read.parquet(f"{scratch}/no_text").count() == expected
+
+
+def test_live_search_sees_stored_and_new_posts(spark, sf001, scratch):
+    got = jobs.live_archive_search(spark, sf001, pattern="", work_dir=scratch).first()
+    stored = read_table(spark, sf001, "compact_archive").where("score is not null").count()
+    assert got.stats.post_count == stored + jobs.envelope_stream_scoring_compact(spark, sf001).count()
+    again = jobs.live_archive_search(spark, sf001, pattern="", work_dir=scratch).first()
+    assert again == got
