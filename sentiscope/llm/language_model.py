@@ -6,90 +6,135 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .groups import corpus_table
-from .wordhash import runs
+from .groups import corpus_table, written
+from .wordhash import NON_SPACE, Words, mix, runs, words_of
 
-#: The models' tokens are bytes, so both share a vocabulary of 256 and have at most 256**3 = 16,777,216 trigrams.
-TOKENS = 256
-#: How many tokens' worth of weight a shorter context has in the estimate of a longer one.
-PRIOR = 8.0
+#: Times that each pair of words counts as seen beforehand, in both models.
+PRIOR = 0.1
+#: At most so many entries are each at least this part of all that was counted; tasks hold those, 16 bytes each.
+FREQUENT = 1_000_000
+#: Entries that a counting task gathers before it passes their counts on.
+GATHERED = 2_000_000
 
+_START, _END, _FACTOR = (np.uint64(x) for x in (0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D1))
 
-def _trigrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The trigram that ends with each byte, as a number; two zero bytes stand before each text."""
-    value = data.astype(np.int32)
-    one, two = np.roll(value, 1), np.roll(value, 2)
-    starts = offsets[:-1][np.diff(offsets) > 0]
-    one[starts] = two[starts] = 0
-    seconds = starts[np.diff(np.r_[starts, len(data)]) > 1] + 1
-    two[seconds] = 0
-    return (two << 16) + (one << 8) + value
 
-
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(TOKENS**3, dtype=np.int64)
-    for batch in batches:
-        for _, data, offsets in runs(batch.column("text")):
-            grams, counts = np.unique(_trigrams(data, offsets), return_counts=True)
-            total[grams] += counts
-    grams = np.flatnonzero(total).astype(np.int32)
-    for at in range(0, len(grams), 50_000):
-        part = grams[at : at + 50_000]
-        yield pa.record_batch({"gram": part, "n": total[part]})
+def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word and each end of a text: the word before it, the pair of both, and the tokens of each text."""
+    full = np.flatnonzero(words.counts)
+    before = np.insert(words.hashes, words.first[full], _START)
+    token = np.insert(words.hashes, words.first[full + 1], _END)
+    return before, mix(before * _FACTOR + token), words.counts + (words.counts > 0)
 
 
-def trigram_counts(texts: DataFrame, text_column: str = "text") -> DataFrame:
-    """How often each trigram occurs in all texts, counted in each task before the shuffle: gram, n."""
-    counted = texts.select(F.col(text_column).cast("string").alias("text")).mapInArrow(_counts, "gram int, n long")
-    return counted.groupBy("gram").agg(F.sum("n").alias("n"))
+def _counted(parts: list[np.ndarray], context: bool) -> Iterator[pa.RecordBatch]:
+    entries, counts = np.unique(np.concatenate(parts), return_counts=True)
+    for at in range(0, len(entries), 50_000):
+        part = entries[at : at + 50_000]
+        yield pa.record_batch({"entry": part.view(np.int64), "context": pa.array(np.full(len(part), context)),
+                               "n": counts[at : at + 50_000]})
 
 
-def log_probabilities(counts: DataFrame) -> np.ndarray:
-    """Log probability of each trigram's last token after the two before it.
+def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    contexts, pairs, size = [], [], 0
+    for batch in batches:
+        for _, data, offsets in runs(batch.column("text")):
+            before, pair, _ = _tokens(words_of(data, offsets, NON_SPACE))
+            contexts.append(before)
+            pairs.append(pair)
+            size += len(pair)
+            if size >= GATHERED:
+                yield from _counted(contexts, True)
+                yield from _counted(pairs, False)
+                contexts, pairs, size = [], [], 0
+    if size:
+        yield from _counted(contexts, True)
+        yield from _counted(pairs, False)
+
+
+def model_counts(target: DataFrame, background: DataFrame, text_column: str = "text") -> DataFrame:
+    """How often both corpora have each word as context and each pair of words: entry, context, target, background."""
+    def counts(texts: DataFrame, column: str) -> DataFrame:
+        found = texts.select(F.col(text_column).cast("string").alias("text")).mapInArrow(
+            _counts, "entry long, context boolean, n long")
+        return found.select("entry", "context", *(F.col("n") if c == column else F.lit(0).cast("long")
+                                                  for c in ("target", "background"))).toDF(
+            "entry", "context", "target", "background")
+
+    return counts(target, "target").unionAll(counts(background, "background")).groupBy("entry", "context").agg(
+        F.sum("target").alias("target"), F.sum("background").alias("background"))
+
+
+def _sums(known: tuple[np.ndarray, np.ndarray]):
+    """Tokens of each text, the sum of the values that are known, and the entries whose values are not."""
+    entries, values = known
+
+    def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(entries):
+            return np.zeros(len(wanted)), np.ones(len(wanted), dtype=bool)
+        at = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
+        missing = entries[at] != wanted
+        return np.where(missing, 0, values[at]), missing
 
-    A context's counts are joined by those of the shorter context, with the weight of a few tokens, so every token has
-    a probability after every context.
-    """
-    table = counts.toArrow()
-    full = np.zeros((TOKENS, TOKENS, TOKENS), dtype=np.float32)
-    full.ravel()[table["gram"].to_numpy()] = table["n"].to_numpy()
-    pairs = full.sum(axis=0, dtype=np.float64)
-    singles = pairs.sum(axis=0)
-    single = (singles + 1) / (singles.sum() + TOKENS)
-    pair = (pairs + PRIOR * single) / (pairs.sum(axis=1, keepdims=True) + PRIOR)
-    for first in full:  # 256 small steps, so that no second table of this size is needed
-        first[:] = np.log((first + PRIOR * pair) / (first.sum(axis=1, dtype=np.float64)[:, None] + PRIOR))
-    return full.ravel()
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, data, offsets in runs(batch.column("text")):
+                before, pair, counts = _tokens(words_of(data, offsets, NON_SPACE))
+                first = np.r_[0, np.cumsum(counts)]
+                wanted = np.column_stack([before, pair]).ravel()
+                found, missing = look_up(wanted)
+                ends = np.r_[0, np.cumsum(missing)][2 * first]
+                yield pa.record_batch({
+                    "id": batch.column("id").slice(at, len(counts)), "n_tokens": pa.array(counts, pa.int64()),
+                    "known": np.diff(np.r_[0, np.cumsum(found)][2 * first]),
+                    "others": pa.ListArray.from_arrays(ends.astype(np.int32), wanted[missing].view(np.int64))})
+    return each
 
 
 def loss_differences(docs: DataFrame, target: DataFrame, background: DataFrame, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """For each document, its tokens and its mean loss under the background model less that under the target model.
 
-    Returns doc_id, n_tokens and score, in nats per token: above 0, a text is more like the target texts. The two
-    models are alike in vocabulary, order and smoothing, and count every text they are given. A null or empty text has
-    no tokens and a null score. Repeated rows each have a result; other columns are not read. With an empty target or
-    background, that model gives all tokens the same probability.
+    Returns doc_id, n_tokens and score, in nats per token: above 0, a text is more like the target texts. Tokens are
+    the words, with ASCII letters in lower case, and the end of the text. The models give each token a probability
+    after the one before it, from counts of all word pairs of all their texts. They are matched: one vocabulary, the
+    same smoothing, and background counts scaled to the size of the target. A null, empty or blank text has no tokens
+    and a null score. Repeated rows each have a result; other columns are not read. With an empty target all scores
+    are 0; with an empty background, that model gives all tokens the same probability.
+
+    With c the counts and V the number of different tokens, a pair's probability is (c(pair) + PRIOR) /
+    (c(first) + PRIOR * V). So a text's score is a sum of one value for each pair and each first word, and entries that
+    neither corpus has add nothing. Tasks hold the values of the frequent entries, whose number is bounded. The others,
+    none of which is a hot key, are joined to the documents that have them.
     """
-    difference = log_probabilities(trigram_counts(target, text_column))
-    difference -= log_probabilities(trigram_counts(background, text_column))
-    shared = docs.sparkSession.sparkContext.broadcast(difference)  # 64 MB, whatever the corpus
-
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at, data, offsets in runs(batch.column("text")):
-                sums = np.r_[0, np.cumsum(shared.value[_trigrams(data, offsets)], dtype=np.float64)]
-                sizes = np.diff(offsets)
-                means = np.diff(sums[offsets]) / np.maximum(1, sizes)
-                yield pa.record_batch({"id": batch.column("id").slice(at, len(sizes)), "n_tokens": pa.array(sizes, pa.int64()),
-                                       "score": pa.array(means, mask=sizes == 0)})
+    counts = written(model_counts(target, background, text_column), "counts")
+    pairs = F.when(~F.col("context"), F.lit(1)).otherwise(0)
+    tokens, in_target, in_background, total = counts.select(
+        F.sum(1 - pairs), F.sum(pairs * F.col("target")), F.sum(pairs * F.col("background")),
+        F.sum(F.col("target") + F.col("background"))).first()
+    scale = (in_target or 0) / in_background if in_background else 1.0
+    prior = F.when(F.col("context"), PRIOR * (tokens or 0)).otherwise(PRIOR)
+    ratio: Column = F.log((F.col("target") + prior) / (F.col("background") * scale + prior))
+    frequent = F.col("target") + F.col("background") >= (total or 0) / FREQUENT
+    values = counts.select("entry", F.when(F.col("context"), -ratio).otherwise(ratio).alias("value"),
+                           frequent.alias("frequent"))
+    held = values.where("frequent").toArrow()
+    entries = held["entry"].to_numpy().view(np.uint64)
+    order = np.argsort(entries)
+    shared = docs.sparkSession.sparkContext.broadcast((entries[order], held["value"].to_numpy()[order]))
 
     kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).mapInArrow(
-        each, f"id {kind}, n_tokens long, score double").withColumnRenamed("id", id_column)
+    sums = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).mapInArrow(
+        lambda batches: _sums(shared.value)(batches), f"id {kind}, n_tokens long, known double, others array<long>")
+    sums = written(sums.withColumn("row", F.monotonically_increasing_id()), "sums")
+    others = sums.select("row", F.explode("others").alias("entry")).hint("merge").join(
+        values.where("not frequent"), "entry").groupBy("row").agg(F.sum("value").alias("more"))
+    score = (F.col("known") + F.coalesce("more", F.lit(0.0))) / F.col("n_tokens")
+    return sums.drop("others").join(others, "row", "left").select(
+        F.col("id").alias(id_column), "n_tokens", F.when(F.col("n_tokens") > 0, score).alias("score"))
 
 
 def document_loss_differences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from sentiscope.llm import language_model
 from sentiscope.llm.groups import corpus_table
@@ -10,39 +11,48 @@ from sentiscope.llm.groups import corpus_table
 from .test_quality import area
 
 
-def model(texts):
-    """Log probability of a byte after two others, from plain counts."""
-    grams = Counter(g for t in texts for b in [b"\0\0" + (t or "").encode()] for g in zip(b, b[1:], b[2:]))
-    pairs, contexts, singles, firsts = Counter(), Counter(), Counter(), Counter()
-    for (a, b, c), n in grams.items():
-        pairs[b, c] += n
-        contexts[a, b] += n
-        singles[c] += n
-        firsts[b] += n
-    total = sum(singles.values())
-
-    def log_probability(a, b, c):
-        single = (singles[c] + 1) / (total + 256)
-        pair = (pairs[b, c] + 8 * single) / (firsts[b] + 8)
-        return np.log((grams[a, b, c] + 8 * pair) / (contexts[a, b] + 8))
-    return log_probability
-
-
-def test_scores_equal_a_plain_computation(spark):
-    target, rest = ["the cat sat", "the dog ran", None, ""], ["Öl & $$$", "x", "the end", "zz" * 40]
-    docs = [(i, t) for i, t in enumerate([*target, *rest, "ab", "a"])]
-    frame = spark.createDataFrame([(*d, "clash") for d in docs], "doc_id long, text string, score string")
-    few, others = frame.where("doc_id < 4"), frame.where("doc_id between 4 and 7")
-    got = {r.doc_id: r for r in language_model.loss_differences(frame, few, others).collect()}
-    one, two = model(target), model(rest)
-    for i, text in docs:
-        data = b"\0\0" + (text or "").encode()
-        assert got[i].n_tokens == len(data) - 2
-        if len(data) == 2:
-            assert got[i].score is None
-        else:
-            assert abs(got[i].score - np.mean([one(*g) - two(*g) for g in zip(data, data[1:], data[2:])])) < 1e-4
-    assert language_model.loss_differences(frame.limit(0), few, others.limit(0)).count() == 0
+def word_pairs(text):
+    words = (text or "").lower().split()
+    return list(zip(["<s>", *words], [*words, "</s>"])) if words else []
+
+
+def plain_scores(docs, target, background):
+    """Mean difference of the log probabilities of each text's word pairs, from plain counts."""
+    one, two = (Counter(p for t in texts for p in word_pairs(t)) for texts in (target, background))
+    tokens = len({b for _, b in [*one, *two]})
+    scale = one.total() / two.total() if two else 1
+
+    def log_probability(counts, pair, scale):
+        first = sum(n for (a, _), n in counts.items() if a == pair[0])
+        return np.log((counts[pair] * scale + 0.1) / (first * scale + 0.1 * tokens))
+
+    return [np.mean([log_probability(one, p, 1) - log_probability(two, p, scale) for p in word_pairs(t)])
+            if word_pairs(t) else None for t in docs]
+
+
+@pytest.mark.parametrize("frequent", [1_000_000, 12, 0.5])
+def test_scores_equal_a_plain_computation(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "FREQUENT", frequent)
+    target, rest = ["the cat sat", "The dog ran the cat", None, ""], ["Öl & $$$", "x", "the end", "zz " * 4000]
+    texts = [*target, *rest, "the cat", "unseen words", " \n"]
+    docs = [(i, t) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame([(*d, "clash") for d in [*docs, docs[0]]], "doc_id long, text string, score string")
+    few, others = frame.where("doc_id between 1 and 3"), frame.where("doc_id between 4 and 7")
+    rows = language_model.loss_differences(frame, few, others).collect()
+    assert sorted(r.doc_id for r in rows) == [0, *range(len(texts))]
+    expected = plain_scores(texts, target[1:], rest)
+    for r in rows:
+        assert r.n_tokens == len(word_pairs(texts[r.doc_id]))
+        assert r.score == (None if expected[r.doc_id] is None else pytest.approx(expected[r.doc_id], abs=1e-9))
+
+
+def test_empty_corpora(spark):
+    frame = spark.createDataFrame([(1, "a b"), (None, "a"), (3, None)], "doc_id long, text string")
+    nothing = frame.limit(0)
+    assert language_model.loss_differences(nothing, frame, nothing).count() == 0
+    assert {r.score for r in language_model.loss_differences(frame, nothing, frame).collect()} == {0.0, None}
+    assert {r.score for r in language_model.loss_differences(frame, nothing, nothing).collect()} == {0.0, None}
+    assert language_model.loss_differences(frame, frame, nothing).count() == 3
 
 
 def test_bad_documents_have_lower_scores(spark, sf01):
