@@ -6,90 +6,80 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .groups import corpus_table, written
-from .wordhash import NON_SPACE, Words, mix, runs, words_of
+from .wordhash import NON_SPACE, Words, runs, words_of
 
-#: Times that each pair of words counts as seen beforehand, in both models.
+#: The word before a word counts as one of 2**4 classes, by its hash. More classes tell contexts better apart, but
+#: whole word pairs are so many that their counts take several times the space of the texts.
+CLASS_BITS = 4
+#: Times that each word counts as seen beforehand in each context, in both models.
 PRIOR = 0.1
 #: At most so many entries are each at least this part of all that was counted; tasks hold those, 16 bytes each.
-FREQUENT = 1_000_000
-#: Entries that a counting task gathers before it passes their counts on.
+FREQUENT = 4_000_000
+#: Words that a counting task gathers before it passes their counts on.
 GATHERED = 2_000_000
 
-_START, _END, _FACTOR = (np.uint64(x) for x in (0x243F6A8885A308D3, 0x13198A2E03707344, 0xA4093822299F31D1))
+_CLASSES = np.uint64((1 << CLASS_BITS) - 1)
+_START = np.uint64(0x243F6A8885A308D3)
 
 
-def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word and each end of a text: the word before it, the pair of both, and the tokens of each text."""
-    full = np.flatnonzero(words.counts)
-    before = np.insert(words.hashes, words.first[full], _START)
-    token = np.insert(words.hashes, words.first[full + 1], _END)
-    return before, mix(before * _FACTOR + token), words.counts + (words.counts > 0)
+def _entries(words: Words) -> np.ndarray:
+    """Each word with the class of the one before it: the word's hash, the class in its lowest bits."""
+    before = np.roll(words.hashes, 1)
+    before[words.first[:-1][words.counts > 0]] = _START
+    return (words.hashes & ~_CLASSES) | (before >> np.uint64(64 - CLASS_BITS))
 
 
-def _counted(parts: list[np.ndarray], context: bool) -> Iterator[pa.RecordBatch]:
+def _counted(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     entries, counts = np.unique(np.concatenate(parts), return_counts=True)
     for at in range(0, len(entries), 50_000):
-        part = entries[at : at + 50_000]
-        yield pa.record_batch({"entry": part.view(np.int64), "context": pa.array(np.full(len(part), context)),
-                               "n": counts[at : at + 50_000]})
+        yield pa.record_batch({"entry": entries[at : at + 50_000].view(np.int64), "n": counts[at : at + 50_000]})
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    contexts, pairs, size = [], [], 0
+    parts, size = [], 0
     for batch in batches:
         for _, data, offsets in runs(batch.column("text")):
-            before, pair, _ = _tokens(words_of(data, offsets, NON_SPACE))
-            contexts.append(before)
-            pairs.append(pair)
-            size += len(pair)
+            parts.append(_entries(words_of(data, offsets, NON_SPACE)))
+            size += len(parts[-1])
             if size >= GATHERED:
-                yield from _counted(contexts, True)
-                yield from _counted(pairs, False)
-                contexts, pairs, size = [], [], 0
+                yield from _counted(parts)
+                parts, size = [], 0
     if size:
-        yield from _counted(contexts, True)
-        yield from _counted(pairs, False)
+        yield from _counted(parts)
 
 
 def model_counts(target: DataFrame, background: DataFrame, text_column: str = "text") -> DataFrame:
-    """How often both corpora have each word as context and each pair of words: entry, context, target, background."""
+    """How often both corpora have each word after each class of words: entry, target, background."""
     def counts(texts: DataFrame, column: str) -> DataFrame:
-        found = texts.select(F.col(text_column).cast("string").alias("text")).mapInArrow(
-            _counts, "entry long, context boolean, n long")
-        return found.select("entry", "context", *(F.col("n") if c == column else F.lit(0).cast("long")
-                                                  for c in ("target", "background"))).toDF(
-            "entry", "context", "target", "background")
+        found = texts.select(F.col(text_column).cast("string").alias("text")).mapInArrow(_counts, "entry long, n long")
+        none = F.lit(0).cast("long")
+        return found.select("entry", *((F.col("n") if c == column else none).alias(c) for c in ("target", "background")))
 
-    return counts(target, "target").unionAll(counts(background, "background")).groupBy("entry", "context").agg(
+    return counts(target, "target").unionAll(counts(background, "background")).groupBy("entry").agg(
         F.sum("target").alias("target"), F.sum("background").alias("background"))
 
 
-def _sums(known: tuple[np.ndarray, np.ndarray]):
+def _sums(entries: np.ndarray, values: np.ndarray, contexts: np.ndarray):
     """Tokens of each text, the sum of the values that are known, and the entries whose values are not."""
-    entries, values = known
-
-    def look_up(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(entries):
-            return np.zeros(len(wanted)), np.ones(len(wanted), dtype=bool)
-        at = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
-        missing = entries[at] != wanted
-        return np.where(missing, 0, values[at]), missing
-
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, data, offsets in runs(batch.column("text")):
-                before, pair, counts = _tokens(words_of(data, offsets, NON_SPACE))
-                first = np.r_[0, np.cumsum(counts)]
-                wanted = np.column_stack([before, pair]).ravel()
-                found, missing = look_up(wanted)
-                ends = np.r_[0, np.cumsum(missing)][2 * first]
+                words = words_of(data, offsets, NON_SPACE)
+                wanted = _entries(words)
+                found = -contexts[(wanted & _CLASSES).astype(np.int64)]
+                missing = np.ones(len(wanted), dtype=bool)
+                if len(entries):
+                    places = np.minimum(np.searchsorted(entries, wanted), len(entries) - 1)
+                    missing = entries[places] != wanted
+                    found += np.where(missing, 0, values[places])
+                ends = np.r_[0, np.cumsum(missing)][words.first]
                 yield pa.record_batch({
-                    "id": batch.column("id").slice(at, len(counts)), "n_tokens": pa.array(counts, pa.int64()),
-                    "known": np.diff(np.r_[0, np.cumsum(found)][2 * first]),
+                    "id": batch.column("id").slice(at, len(words.counts)), "n_tokens": pa.array(words.counts, pa.int64()),
+                    "known": np.diff(np.r_[0, np.cumsum(found)][words.first]),
                     "others": pa.ListArray.from_arrays(ends.astype(np.int32), wanted[missing].view(np.int64))})
     return each
 
@@ -99,36 +89,38 @@ def loss_differences(docs: DataFrame, target: DataFrame, background: DataFrame,
     """For each document, its tokens and its mean loss under the background model less that under the target model.
 
     Returns doc_id, n_tokens and score, in nats per token: above 0, a text is more like the target texts. Tokens are
-    the words, with ASCII letters in lower case, and the end of the text. The models give each token a probability
-    after the one before it, from counts of all word pairs of all their texts. They are matched: one vocabulary, the
-    same smoothing, and background counts scaled to the size of the target. A null, empty or blank text has no tokens
-    and a null score. Repeated rows each have a result; other columns are not read. With an empty target all scores
-    are 0; with an empty background, that model gives all tokens the same probability.
-
-    With c the counts and V the number of different tokens, a pair's probability is (c(pair) + PRIOR) /
-    (c(first) + PRIOR * V). So a text's score is a sum of one value for each pair and each first word, and entries that
-    neither corpus has add nothing. Tasks hold the values of the frequent entries, whose number is bounded. The others,
-    none of which is a hot key, are joined to the documents that have them.
+    words, with ASCII letters in lower case. The models are bigram models that know the first word of a pair by its
+    class, and count all texts they are given. They are matched: one vocabulary, the same smoothing, and background
+    counts scaled to the size of the target. A null, empty or blank text has no tokens and a null score. Repeated rows
+    each have a result; other columns are not read. With an empty target all scores are 0; with an empty background,
+    that model gives all tokens the same probability.
+
+    With c the counts and V the number of different words, the probability of a word after a class is (c(class, word) +
+    PRIOR) / (c(class) + PRIOR * V). So a text's score is a sum of one value for each word and each class, and entries
+    that neither corpus has add nothing. Tasks hold the values of the frequent entries, whose number is bounded. The
+    others, none of which is a hot key, are joined to the documents that have them.
     """
     counts = written(model_counts(target, background, text_column), "counts")
-    pairs = F.when(~F.col("context"), F.lit(1)).otherwise(0)
-    tokens, in_target, in_background, total = counts.select(
-        F.sum(1 - pairs), F.sum(pairs * F.col("target")), F.sum(pairs * F.col("background")),
-        F.sum(F.col("target") + F.col("background"))).first()
-    scale = (in_target or 0) / in_background if in_background else 1.0
-    prior = F.when(F.col("context"), PRIOR * (tokens or 0)).otherwise(PRIOR)
-    ratio: Column = F.log((F.col("target") + prior) / (F.col("background") * scale + prior))
-    frequent = F.col("target") + F.col("background") >= (total or 0) / FREQUENT
-    values = counts.select("entry", F.when(F.col("context"), -ratio).otherwise(ratio).alias("value"),
-                           frequent.alias("frequent"))
-    held = values.where("frequent").toArrow()
+    n_words = counts.select(F.count_distinct(F.shiftright("entry", CLASS_BITS))).first()[0]
+    contexts = np.zeros((2, 1 << CLASS_BITS))
+    for row in counts.groupBy(F.col("entry").bitwiseAND(int(_CLASSES)).alias("class")).agg(
+            F.sum("target").alias("target"), F.sum("background").alias("background")).collect():
+        contexts[:, row["class"]] = row.target, row.background
+    in_target, in_background = map(float, contexts.sum(axis=1))
+    scale = in_target / in_background if in_background else 1.0
+    prior = PRIOR * max(1, n_words)
+    context_values = np.log((contexts[0] + prior) / (contexts[1] * scale + prior))
+    values = counts.select(
+        "entry", F.log((F.col("target") + PRIOR) / (F.col("background") * scale + PRIOR)).alias("value"),
+        (F.col("target") + F.col("background") >= (in_target + in_background) / FREQUENT).alias("frequent"))
+    held = values.where("frequent").select("entry", "value").toArrow()
     entries = held["entry"].to_numpy().view(np.uint64)
     order = np.argsort(entries)
-    shared = docs.sparkSession.sparkContext.broadcast((entries[order], held["value"].to_numpy()[order]))
+    shared = docs.sparkSession.sparkContext.broadcast((entries[order], held["value"].to_numpy()[order], context_values))
 
     kind = docs.schema[id_column].dataType.simpleString()
     sums = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).mapInArrow(
-        lambda batches: _sums(shared.value)(batches), f"id {kind}, n_tokens long, known double, others array<long>")
+        lambda batches: _sums(*shared.value)(batches), f"id {kind}, n_tokens long, known double, others array<long>")
     sums = written(sums.withColumn("row", F.monotonically_increasing_id()), "sums")
     others = sums.select("row", F.explode("others").alias("entry")).hint("merge").join(
         values.where("not frequent"), "entry").groupBy("row").agg(F.sum("value").alias("more"))

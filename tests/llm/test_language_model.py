@@ -7,24 +7,28 @@ import pytest
 
 from sentiscope.llm import language_model
 from sentiscope.llm.groups import corpus_table
+from sentiscope.llm.wordhash import NON_SPACE, words_of
 
 from .test_quality import area
 
 
 def word_pairs(text):
+    """The words of a text, each after the class of the word before it."""
     words = (text or "").lower().split()
-    return list(zip(["<s>", *words], [*words, "</s>"])) if words else []
+    data = np.frombuffer(" ".join(words).encode(), dtype=np.uint8)
+    hashes = words_of(data, np.array([0, len(data)]), NON_SPACE).hashes.tolist()
+    return [(before >> 60, word) for before, word in zip([0x243F6A8885A308D3, *hashes], words)]
 
 
 def plain_scores(docs, target, background):
-    """Mean difference of the log probabilities of each text's word pairs, from plain counts."""
+    """Mean difference of the log probabilities of each text's words, from plain counts."""
     one, two = (Counter(p for t in texts for p in word_pairs(t)) for texts in (target, background))
-    tokens = len({b for _, b in [*one, *two]})
+    n_words = len({word for _, word in [*one, *two]})
     scale = one.total() / two.total() if two else 1
 
     def log_probability(counts, pair, scale):
-        first = sum(n for (a, _), n in counts.items() if a == pair[0])
-        return np.log((counts[pair] * scale + 0.1) / (first * scale + 0.1 * tokens))
+        context = sum(n for (before, _), n in counts.items() if before == pair[0])
+        return np.log((counts[pair] * scale + 0.1) / (context * scale + 0.1 * n_words))
 
     return [np.mean([log_probability(one, p, 1) - log_probability(two, p, scale) for p in word_pairs(t)])
             if word_pairs(t) else None for t in docs]
