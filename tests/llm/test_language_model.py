@@ -14,7 +14,7 @@ from .test_quality import area
 
 def word_pairs(text):
     """The words of a text, each after the class of the word before it."""
-    words = (text or "").lower().split()
+    words = (text or "").encode().lower().decode().split()  # only ASCII letters change
     data = np.frombuffer(" ".join(words).encode(), dtype=np.uint8)
     hashes = words_of(data, np.array([0, len(data)]), NON_SPACE).hashes.tolist()
     return [(before >> 60, word) for before, word in zip([0x243F6A8885A308D3, *hashes], words)]
