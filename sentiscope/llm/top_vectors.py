@@ -11,64 +11,54 @@ from .groups import corpus_table, per_group
 
 #: Most vectors that one task indexes, and most queries that it answers over them.
 BLOCK_ROWS, BLOCK_QUERIES = 8192, 2048
-#: Impacts are quantised to so many levels per dimension.
+#: Queries that a task answers at a time.
+QUERIES_AT_ONCE = 256
+#: Quantised values in a segment.
 LEVELS = 16
-#: Parts of all postings after which a search looks whether it can stop.
-LOOKS = (0.4, 0.6, 0.75, 0.88, 1.0)
 
 
 class ImpactIndex:
-    """Posting segments of a block of integer vectors: the rows whose value in a dimension has a quantised level."""
+    """Postings of a block of integer vectors, in segments of falling impact.
+
+    Each value is the least one of its dimension plus a few large steps, some smaller steps and so on down to ones. A
+    segment holds the numbers of steps of one size, 0 to LEVELS - 1, of all rows and dimensions.
+    """
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        rows, dimensions = vectors.shape
         self.low = vectors.min(axis=0)
-        self.width = (vectors.max(axis=0) - self.low) // LEVELS + 1
-        level = (vectors - self.low) // self.width
-        self.order = np.argsort(level, axis=0, kind="stable").T.copy()
-        counts = np.stack([np.bincount(level[:, d], minlength=LEVELS) for d in range(dimensions)])
-        self.first = np.concatenate([np.zeros((dimensions, 1), dtype=np.int64), np.cumsum(counts, axis=1)], axis=1)
-
-    def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows that may be among the k best, ties included, and their exact scores.
-
-        Segments are processed by descending impact, the most that they add to a score. A row's score then lies
-        between what its seen postings add at least, plus the least of every other dimension, and what they add at
-        most, plus the impact of the next segment there. The search ends once few rows reach the k-th best lower
-        bound, or with the last segment; the rows that reach it are scored exactly.
+        left = vectors - self.low
+        step = int(left.max()) // LEVELS + 1
+        self.segments = [(step, (left // step).astype(np.float64).T)]
+        while step > 1:
+            left %= step
+            step = (step - 1) // LEVELS + 1
+            self.segments.append((step, (left // step).astype(np.float64).T))
+
+    def search(self, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query, the rows that may be among the k best, ties included, and their exact scores.
+
+        Segments add to all scores by descending impact. What later segments can still add to a score lies between two
+        bounds, so a row whose best possible score is under the k-th of the least possible ones is out. A query ends
+        once few rows are left, or with the last segment, and those rows are scored exactly.
         """
-        rows, dimensions = self.vectors.shape
-        edges = self.low[:, None] + self.width[:, None] * np.arange(LEVELS + 1)
-        ends = np.stack([query[:, None] * edges[:, :-1], query[:, None] * (edges[:, 1:] - 1)])
-        impact, least = ends.max(axis=0), ends.min(axis=0)
-        order = np.argsort(-impact, axis=None, kind="stable")
-        sizes = np.diff(self.first, axis=1).ravel()[order]
-        seen = np.cumsum(sizes)
-        most_left, floor = impact.max(axis=1), least.min(axis=1)
-        upper = np.zeros(rows)  # of seen postings, less what their dimensions were thought to add at least
-        lower = np.zeros(rows)
-        open_dimensions = np.ones((rows, dimensions), dtype=bool)
-        at = 0
-        for part in LOOKS:
-            to = int(np.searchsorted(seen, part * seen[-1])) + 1
-            for segment in order[at:to]:
-                d, level = divmod(int(segment), LEVELS)
-                found = self.order[d, self.first[d, level] : self.first[d, level + 1]]
-                upper[found] += impact[d, level]
-                lower[found] += least[d, level]
-                open_dimensions[found, d] = False
-            at = to
-            left = np.full(impact.size, -np.inf)
-            left[order[at:]] = impact.ravel()[order[at:]]
-            most_left = left.reshape(impact.shape).max(axis=1)
-            most_left[np.isinf(most_left)] = 0
-            high, low = upper + open_dimensions @ most_left, lower + open_dimensions @ floor
-            bound = np.partition(low, -k)[-k] if rows > k else -np.inf
-            possible = np.flatnonzero(high >= bound)
-            if len(possible) <= max(8 * k, rows // 8):
+        rows = len(self.vectors)
+        found: list[tuple[np.ndarray, np.ndarray]] = [(np.arange(0), np.arange(0))] * len(queries)
+        waiting = np.arange(len(queries))
+        scores = np.repeat((queries @ self.low).astype(np.float64)[:, None], rows, axis=1)
+        for step, numbers in self.segments:
+            scores += (queries[waiting] * step).astype(np.float64) @ numbers
+            to_come = np.abs(queries[waiting]).sum(axis=1) * (step - 1)  # between the least and the most of the rest
+            bound = np.partition(scores, -k, axis=1)[:, -k] - to_come if rows > k else np.full(len(waiting), -np.inf)
+            possible = scores >= bound[:, None]
+            ends = (possible.sum(axis=1) <= max(8 * k, rows // 32)) | (step == 1)
+            for i in np.flatnonzero(ends):
+                places = np.flatnonzero(possible[i])
+                found[waiting[i]] = places, self.vectors[places] @ queries[waiting[i]]
+            waiting, scores = waiting[~ends], scores[~ends]
+            if not len(waiting):
                 break
-        return possible, self.vectors[possible] @ query
+        return found
 
 
 def _answers(k: int):
@@ -81,13 +71,16 @@ def _answers(k: int):
         if not len(rows) or len(rows) == len(ids):
             return None
         rows = rows[np.argsort(ids[rows], kind="stable")]
-        index, found = ImpactIndex(vectors[rows]), []
-        for q in np.flatnonzero(is_query):
-            near, scores = index.search(vectors[q], k + 1)  # one more, as the query itself may be among them
-            others = ids[rows[near]] != ids[q]
-            near, scores = near[others], scores[others]
-            best = np.lexsort((near, -scores))[:k]
-            found.append((np.full(len(best), ids[q]), ids[rows[near[best]]], scores[best]))
+        index, row_ids, found = ImpactIndex(vectors[rows]), ids[rows], []
+        asked = np.flatnonzero(is_query)
+        for at in range(0, len(asked), QUERIES_AT_ONCE):
+            some = asked[at : at + QUERIES_AT_ONCE]
+            own = np.searchsorted(row_ids, ids[some], "right") - np.searchsorted(row_ids, ids[some])
+            for q, (near, scores) in zip(ids[some], index.search(vectors[some], k + int(own.max()))):
+                others = row_ids[near] != q
+                near, scores = near[others], scores[others]
+                best = np.lexsort((near, -scores))[:k]
+                found.append((np.full(len(best), q), row_ids[near[best]], scores[best]))
         return pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*found)], names=["query_id", "id", "score"])
     return work
 

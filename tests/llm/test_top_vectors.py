@@ -40,6 +40,11 @@ def test_ties_few_rows_and_none(spark):
     frame = spark.createDataFrame([(*r, "x") for r in rows], "vec_id long, vector array<int>, score string")
     queries = frame.where("vec_id in (0, 3, 100, 101)")
     assert found(top_vectors.top_vectors(frame, queries)) == brute_force(rows, [r for r in rows if r[0] in (0, 3, 100, 101)], 5)
+    # The query's own row, many times over, leaves room for the others.
+    repeated = [(7, [9, 9, 9])] * 40 + rows
+    copies = spark.createDataFrame(repeated, "vec_id long, vector array<int>").where("vec_id <> 7 or vector[0] = 9").coalesce(1)
+    expected = {7: sorted((-int(np.dot([9, 9, 9], w)), i) for i, w in repeated if i != 7)[:5]}
+    assert found(top_vectors.top_vectors(copies, copies.where("vec_id = 7").limit(1))) == expected
     few = frame.where("vec_id >= 100")
     assert found(top_vectors.top_vectors(few, few)) == brute_force(rows[-2:], rows[-2:], 5)
     assert top_vectors.top_vectors(frame.limit(0), queries).count() == 0
@@ -51,8 +56,7 @@ def test_a_search_stops_only_when_no_other_row_can_be_among_the_best():
     for spread in (1, 5, 200):
         vectors = (draw.normal(size=(3000, 12)) * spread * np.geomspace(20, 1, 12)).astype(np.int64)
         index = top_vectors.ImpactIndex(vectors)
-        for query in vectors[:20]:
-            rows, scores = index.search(query, 5)
+        for query, (rows, scores) in zip(vectors[:20], index.search(vectors[:20], 5), strict=True):
             exact = vectors @ query
             assert set(np.flatnonzero(exact >= np.sort(exact)[-5])) <= set(rows.tolist())
             assert (exact[rows] == scores).all()
