@@ -29,15 +29,23 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id; rows without an id all stay."""
-    return docs.join(near_copies.near_copy_groups(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(
-        *docs.columns)
+    """One document of each group of near copies, the one with the smallest id.
+
+    Rows are told apart by a number of their own, so repeated rows leave one, and different texts under one id, or
+    without an id, are judged each by itself. Documents without words all stay.
+    """
+    rows = written(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered")
+    groups = near_copies.near_copy_groups(rows, "_number").select(F.col("doc_id").alias("_number"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_number"))["_number"].alias("_number")
+    kept = rows.select("_number", "doc_id").join(groups, "_number").groupBy("component_id").agg(first)
+    return rows.join(kept, "_number", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    found = decontamination.benchmark_passages(docs, corpus_table(spark, data_dir, "benchmark"))
-    return docs.join(found.where(F.size("spans") > 0).select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no passage of a benchmark item; each row is judged by its own text."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    found = decontamination.benchmark_passages(rows, corpus_table(spark, data_dir, "benchmark"), "row")
+    return found.where(F.size("spans") == 0).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

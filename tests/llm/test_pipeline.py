@@ -46,3 +46,16 @@ def test_odd_rows(spark, sf001):
             assert kept.columns == docs.columns
         last = corpus_pipeline.encode(spark, kept, sf001).collect()
         assert {r.doc_id for r in last} <= {r[0] for r in rows} - {5} and re.match("x*$", "".join(r.score for r in last))
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark, sf001):
+    passage = max((r.text for r in corpus_table(spark, sf001, "benchmark").collect() if r.text), key=len)
+    text, other = "one two three four five six seven", "quite another text with its own few words"
+    rows = [(4, text), (4, text), (4, other), (2, text), (None, other), (None, text), (1, None), (1, None), (5, passage), (5, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    single = corpus_pipeline.keep_one_of_near_copies(spark, docs, sf001)
+    expected = [(2, text), (4, other), (1, None), (1, None), (5, passage), (5, "x")]
+    assert sorted(map(str, single.collect())) == sorted(map(str, spark.createDataFrame(expected, docs.schema).collect()))
+    clean = corpus_pipeline.drop_benchmark_passages(spark, docs, sf001)
+    assert clean.columns == docs.columns and sorted(map(str, map(tuple, clean.collect()))) == sorted(
+        str(r) for r in rows if r[1] != passage)
