@@ -161,8 +161,8 @@ def _exact_links(table: pa.Table, a: int, b: int) -> pa.RecordBatch | None:
     return _link_batch(table["set_id"].to_numpy()[a:b], *_spanning(b - a, similar))
 
 
-def _confirmed(sets: DataFrame) -> DataFrame:
-    """Exact links within families of any size.
+def similar_links(sets: DataFrame) -> DataFrame:
+    """Exact links (a, b) within families of any size, from rows of family, set_id and shingles.
 
     A family is dealt into parts of a bounded size, each with one common member, the family's head, so that the parts
     of a large group of near copies join up through it. What the head doesn't reach in a large family then meets
@@ -229,7 +229,7 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     chosen = different.select("id", "set_id").join(families.withColumnRenamed("node", "set_id"), "set_id")
     texts = source.join(chosen, "id").select("set_id", "family", "text")
     sets = texts.mapInArrow(_sets, "set_id long, family long, shingles array<long>")
-    groups = components(_confirmed(sets), "groups").withColumnRenamed("node", "set_id")
+    groups = components(similar_links(sets), "groups").withColumnRenamed("node", "set_id")
     labelled = sketches.select("id", "size", "set_id").join(groups, "set_id", "left").select(
         "id", "size", F.coalesce("component", "set_id").alias("component"))
     least = labelled.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))

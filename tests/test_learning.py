@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from sentiscope.llm import near_copies
 from sentiscope.plans import discovery, learning
 
 
@@ -45,6 +48,23 @@ def test_near_duplicate_groups_match_a_comparison_of_all_texts(spark, sf001):
     assert found and found == {i: group[t] for t in linked for i in texts[t]}
 
 
+@pytest.mark.parametrize("group_rows", [4096, 50])
+def test_near_duplicates_are_found_in_buckets_of_less_similar_texts(spark, monkeypatch, group_rows):
+    """Made-up posts of one template: each is just similar enough to one other and too unlike all the rest."""
+    monkeypatch.setattr(near_copies, "GROUP_ROWS", group_rows)
+    draw = random.Random(5)
+
+    def letters(n):
+        return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+    template = letters(254)
+    owns = [chr(0x4E00 + i) + letters(4) for i in range(200)]
+    rows = [(i, template + owns[i // 2] + letters(40)) for i in range(400)]
+    monkeypatch.setattr(discovery, "posts", lambda *_: spark.createDataFrame(rows, "post_id long, text string"))
+    found = {(r.post_id, r.group_id, r.group_posts) for r in discovery.near_duplicate_posts(spark, "").collect()}
+    assert found == {(i, i - i % 2, 2) for i, _ in rows}
+
+
 def test_themes_cover_every_post_and_none_swallows_nearly_all(spark, sf01):
     out = discovery.post_topic_clusters(spark, sf01).toPandas()
     assert out.post_id.is_unique and set(out.cluster) <= set(range(8))
