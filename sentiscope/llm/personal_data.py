@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 
 from .groups import corpus_table
 
+#: Country codes by the length of their IBANs.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
 _OCTET = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 
 
@@ -17,13 +24,22 @@ def _digits(found: Column) -> Column:
     return F.regexp_replace(found, "[^0-9]", "")
 
 
+def _iban_pattern() -> str:
+    """IBANs of the length that their country has, so that a word or number after one is not taken for a part of it."""
+    def account(n: int) -> str:
+        return rf"(?:\x20?[A-Z0-9]{{4}}){{{n // 4}}}" + (rf"\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "")
+
+    kinds = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}{account(n - 4)}" for n, codes in _IBAN_COUNTRIES.items())
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{kinds})(?![A-Za-z0-9])"
+
+
 def _iban_checks(found: Column) -> Column:
     """Remainder 1 by 97, with the first four characters last and letters counted from A = 10."""
     compact = F.replace(found, F.lit(" "), F.lit(""))
     turned = F.concat(F.substring(compact, 5, 34), F.left(compact, F.lit(4)))
     rest = F.aggregate(F.split(turned, "(?<=.)(?=.)"), F.lit(0), lambda r, c: F.when(
         c < "A", (r * 10 + F.ascii(c) - 48) % 97).otherwise((r * 100 + F.ascii(c) - 55) % 97))
-    return F.length(compact).between(15, 34) & (rest == 1)
+    return rest == 1
 
 
 @dataclass(frozen=True)
@@ -54,7 +70,7 @@ KINDS = (
          lambda found: F.length(_digits(found)).between(16, 19) & F.call_function("luhn_check", _digits(found)), 0.7, "card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+",
          lambda found: F.length(_digits(found)).between(8, 15), 0.6, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "",
+    Kind("iban", _iban_pattern(), "",
          _iban_checks, 0.7, "iban|bank|account|transfer"),
 )
 #: The kinds that documents are first of all searched for.
@@ -96,7 +112,7 @@ def personal_data(docs: DataFrame, text_column: str = "text", spans_column: str
     """The documents with an array of the personal data in their whole texts: kind, start, end, score.
 
     E-mail addresses, IP addresses, payment cards (16 to 19 digits that pass Luhn's check), international phone
-    numbers and bank accounts (IBANs that pass the mod-97 check) are found by kind in the order of KINDS, then by
+    numbers and bank accounts (IBANs of their country's length that pass the mod-97 check) are found by kind in the order of KINDS, then by
     place. Places count characters from 0, the end exclusive. Matches of a kind don't overlap; a match that a checksum
     or limit rejects is dropped. Scores run from 0.6 to 1 and are higher with a fitting word nearby. Null and empty
     texts have no spans. Every row keeps its other columns; one named like the new column gives way to it.

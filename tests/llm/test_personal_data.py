@@ -75,3 +75,11 @@ def test_bank_accounts_and_words_nearby(spark):
     rows = personal_data.personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     assert [[(s.kind, s.start, s.end, round(s.score, 1)) for s in r.spans if s.kind == "iban"] for r in rows] == [
         [("iban", 6, 33, 1.0)], [], [("iban", 5, 27, 0.7)]]
+
+
+def test_bank_accounts_end_where_their_country_says(spark):
+    texts = ["AT61 1904 3002 3457 3201 BIC XXXX", "AT611904300234573201 EUR 100", "NO93 8601 1117 947 12",
+             "AT61 1904 3002 3457 3201 DE89 3704 0044 0532 0130 00 2027"]
+    rows = personal_data.personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert [[(s.start, s.end) for s in r.spans if s.kind == "iban"] for r in rows] == [
+        [(0, 24)], [(0, 20)], [(0, 18)], [(0, 24), (25, 52)]]
