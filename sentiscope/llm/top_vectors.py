@@ -1,4 +1,4 @@
-"""Exact search for the vectors with the largest inner products, by an index of posting segments in order of impact."""
+"""Exact search for the vectors with the largest inner products, by a dense scan of their digits, the largest first."""
 
 from __future__ import annotations
 
@@ -18,7 +18,7 @@ LEVELS = 16
 
 
 class ImpactIndex:
-    """Postings of a block of integer vectors, in segments of falling impact.
+    """A block of integer vectors as dense segments of falling impact, each with one digit of every value.
 
     Each value is the least one of its dimension plus a few large steps, some smaller steps and so on down to ones. A
     segment holds the numbers of steps of one size, 0 to LEVELS - 1, of all rows and dimensions.
