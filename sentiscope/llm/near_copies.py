@@ -21,8 +21,8 @@ BANDS, BAND_REGISTERS = 32, 4
 REGISTERS = BANDS * BAND_REGISTERS
 #: SetSketch parameters: ratio of neighbouring register values, rate of the exponential draws, largest value.
 BASE, RATE, LARGEST = 1.001, 20.0, 65535
-#: Pairs whose estimate lies under this are not confirmed: over four standard errors under the threshold.
-LEAST_ESTIMATE = 0.60
+#: Pairs whose estimate lies under this are not confirmed: over six standard errors under the threshold.
+LEAST_ESTIMATE = 0.50
 #: Most rows of one group in one task.
 GROUP_ROWS = 4096
 

@@ -1,7 +1,9 @@
 """Near copies against all pairs compared directly."""
 
+import math
 import re
 
+import numpy as np
 import pytest
 
 from sentiscope.llm import near_copies
@@ -69,6 +71,16 @@ def test_large_families_are_dealt_out_without_losing_links(spark, monkeypatch):
     assert found(near_copies.near_copy_groups(docs)) == brute_force(rows)
 
 
+def test_estimates_lose_fewer_links_than_bands():
+    n, least = near_copies.REGISTERS, near_copies.LEAST_PERCENT / 100
+    others = np.full((n + 1, n), 1000)
+    for equal in range(n + 1):  # of the other registers, half are larger and half are smaller
+        others[equal, equal:] += np.where(np.arange(n - equal) % 2, 1, -1)
+    passed = near_copies.likely_similar(np.full(n, 1000), 100, others, np.full(n + 1, 100))
+    lost = sum(math.comb(n, k) * least**k * (1 - least) ** (n - k) for k in np.flatnonzero(~passed).tolist())
+    assert lost < (1 - least**near_copies.BAND_REGISTERS) ** near_copies.BANDS / 10
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, " \n\t"), (4, "one two"), (5, "ONE  two"), (6, "one two three"),
             (7, "a " * 50000), (8, "a a a a a"), (9, "é É ü x y z"), (10, "É É ü x y z")]
