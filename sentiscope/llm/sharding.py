@@ -101,9 +101,7 @@ def placed(docs: DataFrame, tree: Node, key_column: str = "doc_id", shard_column
 def document_shards(spark: SparkSession, data_dir: str, shards: int = 40) -> DataFrame:
     """Shard, place and size of each document, and its shard once there is one shard more."""
     text = F.coalesce("text", F.lit(""))
-    docs = corpus_table(spark, data_dir, "documents").select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     tree = storage_tree(shards)
-    return placed(docs, tree).select(
-        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", F.col("slot").cast("long"),
+    return placed(corpus_table(spark, data_dir, "documents"), tree).select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), "shard", F.col("slot").cast("long"),
         shard_of(F.col("doc_id"), with_new_region(tree, shards)).alias("grown_shard"))

@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import functions as F
 
 from sentiscope.llm import sharding
+from sentiscope.llm.groups import corpus_table
 from sentiscope.llm.sharding import Node, shard_of
 
 
@@ -20,6 +21,13 @@ def test_documents(spark, sf01):
     assert all(sorted(x) == list(range(len(x))) for x in places.values())
 
 
+def test_whole_documents_are_placed(spark, sf01, monkeypatch):
+    given, placed = [], sharding.placed
+    monkeypatch.setattr(sharding, "placed", lambda docs, *more: given.append(docs) or placed(docs, *more))
+    sharding.document_shards(spark, sf01)
+    assert given[0].columns == corpus_table(spark, sf01, "documents").columns
+
+
 def test_rows_follow_weights_and_move_only_with_them(spark):
     tree = sharding.storage_tree(40)
     heavier = replace(tree, children=(replace(tree.children[0], children=(
