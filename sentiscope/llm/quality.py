@@ -37,7 +37,10 @@ def statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     kinds = _KINDS[data]
     counts = np.bincount(text * 7 + kinds, minlength=7 * n).reshape(n, 7)
     inside = NON_SPACE[data]
-    last = np.append(inside[:-1] & ~inside[1:], inside[-1:])
+    last = inside.copy()
+    last[:-1] &= ~inside[1:]
+    ends = offsets[1:][size > 0] - 1  # a text's last word ends with the text
+    last[ends] = inside[ends]
     words = np.maximum(1, np.bincount(text[last], minlength=n))
     marked = np.bincount(text[last & (kinds == 6)], minlength=n)
     stopped = np.bincount(text[last & (kinds == 5)], minlength=n)

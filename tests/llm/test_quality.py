@@ -31,6 +31,13 @@ def test_held_out_accuracy(spark, folder):
     assert np.mean(np.array(truth) == np.array(predicted)) > 0.9
 
 
+def test_statistics_of_a_text_do_not_depend_on_its_neighbours():
+    texts = [b"One word.", b"", b"two words", b" ends blank ", b"$"]
+    together = quality.statistics(np.frombuffer(b"".join(texts), dtype=np.uint8), np.cumsum([0, *map(len, texts)]))
+    alone = [quality.statistics(np.frombuffer(t, dtype=np.uint8), np.array([0, len(t)]))[0] for t in texts]
+    assert np.array_equal(together, alone)
+
+
 def test_isotonic_levels_ascend_and_keep_the_mean():
     draw = np.random.default_rng(2)
     scores, labels, weights = np.sort(draw.random(200)), draw.random(200), draw.integers(1, 9, 200)
