@@ -28,9 +28,9 @@ def word_counts(docs: DataFrame, text_column: str = "text", least_length: int =
     return counts.groupBy("word").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_count)
 
 
-def _node(letters: Column, reads: Column) -> Column:
-    """The trie node that a beginning leads to; each reading direction has a trie of its own."""
-    return F.xxhash64(reads, letters)
+def _node(letters: Column, size: Column) -> Column:
+    """The trie node that a beginning leads to. Each reading direction and each word length has a trie of its own."""
+    return F.xxhash64("reads", size, letters)
 
 
 def _mark(rest: str) -> Column:
@@ -39,66 +39,64 @@ def _mark(rest: str) -> Column:
 
 
 def _edges(strings: DataFrame, depth: int) -> DataFrame:
-    """The trie's edges from one depth on: node, letter ('' where a word ends), child, how many words lie below it, and
-    the marks of what follows in them.
+    """The tries' edges from one depth on: node, letter ('' where a word ends), how many words lie below, and the marks of
+    what follows in them.
 
     A walk reaches this depth only in words at most twice as long, so longer ones are left out.
     """
     here = strings.where(F.length("s").between(depth, 2 * depth + 3))
-    letter = F.substring("s", depth + 1, 1)
-    below = here.select(_node(F.substring("s", 1, depth), F.col("reads")).alias("node"), letter.alias("letter"),
-                        _node(F.substring("s", 1, depth + 1), F.col("reads")).alias("child"),
-                        _mark(f"substring(s, {depth + 2})").alias("mark"))
-    return below.groupBy("node", "letter", "child").agg(F.count(F.lit(1)).alias("words"), F.bit_or("mark").alias("marks"))
+    below = here.select(_node(F.substring("s", 1, depth), F.length("s")).alias("node"),
+                        F.substring("s", depth + 1, 1).alias("letter"), _mark(f"substring(s, {depth + 2})").alias("mark"))
+    return below.groupBy("node", "letter").agg(F.count(F.lit(1)).alias("words"), F.bit_or("mark").alias("marks"))
 
 
-def _walked(words: DataFrame) -> DataFrame:
-    """Pairs (s, reads, near) of each word, read forwards or backwards, and the node at which a near word ends.
+def _read_both_ways(word: str) -> Column:
+    return F.explode(F.array(F.struct(F.lit(True).alias("reads"), F.col(word).alias("s")),
+                             F.struct(F.lit(False).alias("reads"), F.reverse(word).alias("s")))).alias("x")
+
 
-    A state says how many letters of a word are read, which node they led to, and whether an edit was made. All states
-    of one depth are joined with the trie's edges of that depth and become those of the next. An edit is made where the
-    two words first differ. One edit leaves the first or the second half of a word as it is, so walks begin in its middle,
-    once forwards and once backwards, where few other words are left. A state ends if no word below has its other
-    letters (by their marks), or if only its own word is below.
+def _walked(words: DataFrame) -> DataFrame:
+    """Pairs (s, near) of words; both are read forwards or backwards, as reads says.
+
+    A state says how many letters of a word are read, to which beginning of another word they led, and whether an edit was
+    made. All states of one depth are joined with the tries' edges of that depth and become those of the next. As the other
+    word's length is chosen first, it is known which edit is to come, and it is made where the two words first differ. One
+    edit leaves the first or the second half of a word as it is, so walks begin in its middle, once forwards and once
+    backwards, where few other words are left. A state ends if no word below has its other letters (by their marks), or
+    if only its own word is below.
     """
-    both = F.explode(F.array(F.struct(F.lit(True).alias("reads"), F.col("word").alias("s")),
-                             F.struct(F.lit(False).alias("reads"), F.reverse("word").alias("s"))))
-    strings = words.select(both.alias("x")).select("x.*").withColumn(
-        "middle", F.when(F.col("reads"), F.floor(F.length("s") / 2)).otherwise(F.ceil(F.length("s") / 2)).cast("int"))
-    strings = written(strings, "spelling-strings")
-    least, most = strings.agg(F.min("middle"), F.max(F.length("s"))).first()
-    states, found = None, []
+    middle = F.when(F.col("reads"), F.floor(F.length("s") / 2)).otherwise(F.ceil(F.length("s") / 2)).cast("int")
+    strings = written(words.select(_read_both_ways("word")).select("x.*").withColumn("middle", middle), "spelling-strings")
+    least, last, most = strings.agg(F.min("middle"), F.max("middle"), F.max(F.length("s"))).first()
     if least is None:
-        return strings.select("s", "reads", F.lit(0).cast("long").alias("near"))
+        return strings.select("s", "reads", F.col("s").alias("near"))
+    states, found = None, []
     for depth in range(least, most + 2):
         begin = strings.where(F.col("middle") == depth).select(
-            "s", "reads", F.lit(depth).alias("read"), _node(F.substring("s", 1, depth), F.col("reads")).alias("node"),
-            F.lit(False).alias("edited"))
+            "s", "reads", F.lit(depth).alias("read"), F.substring("s", 1, depth).alias("near"), F.lit(False).alias("edited"),
+            F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("longer"))
         states = begin if states is None else states.unionByName(begin)
-        at = states.join(_edges(strings, depth), "node")
-        next_letter, after = F.expr("substring(s, read + 1, 1)"), F.expr("substring(s, read + 2, 1)")
-        ends = F.col("letter") == ""
-        differs = ~F.col("edited") & (F.col("letter") != next_letter)
-        to_read = F.expr("length(s) - read")
-
-        def moved(condition: Column, letters: int, edited: Column) -> Column:
-            fits = F.col("marks").bitwiseAND(_mark(f"substring(s, read + {letters + 1})")) != 0
-            return F.when(condition & (~edited | fits), F.struct((F.col("read") + letters).alias("read"),
-                                                                 edited.alias("edited"), F.lit(False).alias("found")))
-
-        steps = F.array(
-            moved(~ends & (F.col("letter") == next_letter) & (F.col("edited") | (F.col("words") > 1)), 1, F.col("edited")),
-            moved(differs & ~ends & (to_read > 0), 1, F.lit(True)),                           # a letter replaced
-            moved(differs & ~ends, 0, F.lit(True)),                                           # a letter inserted
-            moved(differs & ~ends & (F.col("letter") == after), 2, F.lit(True)),              # a letter deleted
-            F.when(ends & ((F.col("edited") & (to_read == 0)) | (~F.col("edited") & (to_read == 1))),
-                   F.struct(F.col("read"), F.lit(True).alias("edited"), F.lit(True).alias("found"))))
-        onward = at.select("s", "reads", "node", "child", F.explode(F.filter(steps, lambda x: x.isNotNull())).alias("x"))
-        onward = written(onward.select("s", "reads", F.col("x.read").alias("read"), F.col("x.edited").alias("edited"),
-                                       F.when(F.col("x.found"), F.col("node")).otherwise(F.col("child")).alias("node"),
-                                       F.col("x.found").alias("found")), "spelling-states")
-        found.append(onward.where("found").select("s", "reads", F.col("node").alias("near")))
-        states = onward.where("not found").drop("found")
+        at = states.withColumn("node", _node(F.col("near"), F.length("s") + F.col("longer"))).join(
+            _edges(strings, depth), "node")
+        at = at.withColumn("next", F.expr("substring(s, read + 1, 1)"))
+        same, ends = F.col("letter") == F.col("next"), F.col("letter") == ""
+        edits = ~F.col("edited") & ~same & ~ends
+        read = F.col("read") + F.when(edits, 1 - F.col("longer")).otherwise(1)
+        onward = at.withColumn("now_read", read).withColumn("fits", F.col("marks").bitwiseAND(
+            _mark("substring(s, now_read + 1)")) != 0)
+        left = F.length("s") - F.col("read")
+        whole = ends & F.when(F.col("edited"), left == 0).otherwise((left == 1) & (F.col("longer") == -1))
+        follows = same & ~ends & F.when(F.col("edited"), F.col("fits")).otherwise(
+            (F.col("longer") != 0) | (F.col("words") > 1))
+        changes = edits & F.col("fits") & (F.col("now_read") <= F.length("s")) & (
+            (F.col("longer") != -1) | (F.col("letter") == F.expr("substring(s, read + 2, 1)")))
+        onward = written(onward.where(whole | follows | changes).select(
+            "s", "reads", F.col("now_read").alias("read"), F.concat("near", "letter").alias("near"),
+            (F.col("edited") | edits).alias("edited"), "longer", whole.alias("whole")), "spelling-states")
+        found.append(onward.where("whole").select("s", "reads", "near"))
+        states = onward.where("not whole").drop("whole")
+        if depth >= last and states.isEmpty():
+            break
     return reduce(DataFrame.unionAll, found)
 
 
@@ -122,10 +120,10 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     words = words.select("word").where("word is not null")
     usual = words.where(F.length("word") <= WALKED_LENGTH)
-    ends = usual.select("word", F.explode(F.array(_node(F.col("word"), F.lit(True)),
-                                                  _node(F.reverse("word"), F.lit(False)))).alias("near"))
-    walked = (_walked(usual).select(F.when(F.col("reads"), F.col("s")).otherwise(F.reverse("s")).alias("from"), "near")
-              .join(ends, "near").select(F.col("from").alias("word"), F.col("word").alias("near")))
+    def forwards(word: str) -> Column:
+        return F.when(F.col("reads"), F.col(word)).otherwise(F.reverse(word)).alias(word)
+
+    walked = _walked(usual).select(forwards("s").alias("word"), forwards("near"))
     return walked.unionAll(_long_pairs(words.where(F.length("word") >= WALKED_LENGTH))).distinct()
 
 

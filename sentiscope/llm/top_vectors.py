@@ -89,22 +89,29 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: s
                 vector_column: str = "vector") -> DataFrame:
     """The k vectors with the largest inner products with each query: query_id, rank (from 1), id, score.
 
-    Vectors are arrays of integers of one length; those of another length than most, with null parts or without an id
-    are the caller's to remove. Ties go to the smaller id, and rows with a query's own id are no candidates. Rows that
-    share an id are candidates of their own. With fewer candidates, all are returned; without any, the query is left
-    out.
+    Vectors are arrays of integers. Null ones, those with null parts, without an id or of another length than most take no
+    part. Ties go to the smaller id, and rows with a query's own id are no candidates. Rows that share an id are candidates
+    of their own; of queries that share one, the smallest vector asks. With fewer candidates, all are returned; without any,
+    the query is left out.
 
     Rows and queries meet in blocks of a bounded size, each block of queries with each block of rows. A task indexes
     its rows and returns its k best for each query; the best of those are the answer.
     """
     def dealt(df: DataFrame, size: int, is_query: bool) -> tuple[DataFrame, int]:
         blocks = -(-df.count() // size) or 1
-        return df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<long>").alias("vector"),
-                         F.pmod(F.xxhash64(id_column, F.lit(is_query)), F.lit(blocks)).alias("block"),
+        return df.select("id", "vector", F.pmod(F.xxhash64("id", F.lit(is_query)), F.lit(blocks)).alias("block"),
                          F.lit(is_query).alias("is_query")), blocks
 
-    rows, row_blocks = dealt(vectors, BLOCK_ROWS, False)
-    asked, query_blocks = dealt(queries, BLOCK_QUERIES, True)
+    def usable(df: DataFrame) -> DataFrame:
+        whole = df.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<long>").alias("vector"))
+        return whole.where("id is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
+
+    vectors, queries = usable(vectors), usable(queries)
+    length = usual_length(vectors)
+    rows, row_blocks = dealt(vectors.where(F.size("vector") == length), BLOCK_ROWS, False)
+    asked, query_blocks = dealt(queries.where(F.size("vector") == length).groupBy("id").agg(F.min("vector").alias("vector")),
+                                BLOCK_QUERIES, True)
+
     def meeting(df: DataFrame, blocks: int) -> DataFrame:
         return df.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
@@ -115,12 +122,23 @@ def top_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: s
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
-def embedding_neighbours(spark: SparkSession, data_dir: str, every: int = 50, k: int = 5) -> DataFrame:
-    """The nearest embeddings of every 50th one, by the inner product of their parts in whole 256ths."""
-    rows = corpus_table(spark, data_dir, "embeddings")
+def usual_length(vectors: DataFrame) -> int:
+    """The length that most vectors (column vector) have; of equally frequent ones the smallest, 0 without vectors."""
+    lengths = vectors.groupBy(F.size("vector").alias("length")).agg(F.count(F.lit(1)).alias("n"))
+    first = lengths.orderBy(F.desc("n"), "length").first()
+    return first["length"] if first else 0
+
+
+def whole_embeddings(rows: DataFrame) -> DataFrame:
+    """The embeddings in whole 256ths, in column vector; those that are null or hold null or non-finite parts are left out."""
     part = F.transform("embedding", lambda x: x.cast("double"))
     usable = F.forall(part, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    whole = rows.where(F.col("embedding").isNotNull() & usable).select(
-        "vec_id", F.transform(part, lambda x: F.floor(x * 256)).alias("vector"))
+    return rows.where(F.col("embedding").isNotNull() & usable).withColumn("vector", F.transform(
+        part, lambda x: F.floor(x * 256))).drop("embedding")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str, every: int = 50, k: int = 5) -> DataFrame:
+    """The nearest embeddings of every 50th one, by the inner product of their parts in whole 256ths."""
+    whole = whole_embeddings(corpus_table(spark, data_dir, "embeddings"))
     found = top_vectors(whole, whole.where(F.col("vec_id") % every == 0), k)
     return found.withColumnRenamed("id", "vec_id").select("query_id", "rank", "vec_id", "score")
