@@ -56,11 +56,11 @@ def _read_both_ways(word: str) -> Column:
 
 
 def _walked(words: DataFrame) -> DataFrame:
-    """Pairs (s, near) of words; both are read forwards or backwards, as reads says.
+    """Pairs (s, near) of words, each pair once or twice, in one of its two orders; reads says whether both are read forwards.
 
     A state says how many letters of a word are read, to which beginning of another word they led, and whether an edit was
-    made. All states of one depth are joined with the tries' edges of that depth and become those of the next. As the other
-    word's length is chosen first, it is known which edit is to come, and it is made where the two words first differ. One
+    made. All states of one depth are joined with the tries' edges of that depth and become those of the next. The other
+    word is as long, and then its letter where the two first differ is the greater one, or it has one letter more there. One
     edit leaves the first or the second half of a word as it is, so walks begin in its middle, once forwards and once
     backwards, where few other words are left. A state ends if no word below has its other letters (by their marks), or
     if only its own word is below.
@@ -74,22 +74,20 @@ def _walked(words: DataFrame) -> DataFrame:
     for depth in range(least, most + 2):
         begin = strings.where(F.col("middle") == depth).select(
             "s", "reads", F.lit(depth).alias("read"), F.substring("s", 1, depth).alias("near"), F.lit(False).alias("edited"),
-            F.explode(F.array(F.lit(-1), F.lit(0), F.lit(1))).alias("longer"))
+            F.explode(F.array(F.lit(0), F.lit(1))).alias("longer"))
         states = begin if states is None else states.unionByName(begin)
         at = states.withColumn("node", _node(F.col("near"), F.length("s") + F.col("longer"))).join(
             _edges(strings, depth), "node")
         at = at.withColumn("next", F.expr("substring(s, read + 1, 1)"))
         same, ends = F.col("letter") == F.col("next"), F.col("letter") == ""
-        edits = ~F.col("edited") & ~same & ~ends
-        read = F.col("read") + F.when(edits, 1 - F.col("longer")).otherwise(1)
-        onward = at.withColumn("now_read", read).withColumn("fits", F.col("marks").bitwiseAND(
-            _mark("substring(s, now_read + 1)")) != 0)
-        left = F.length("s") - F.col("read")
-        whole = ends & F.when(F.col("edited"), left == 0).otherwise((left == 1) & (F.col("longer") == -1))
+        edits = ~F.col("edited") & ~ends & F.when(F.col("longer") == 0, (F.col("letter") > F.col("next")) & (
+            F.col("next") != "")).otherwise(~same)
+        onward = at.withColumn("now_read", F.col("read") + F.when(edits, 1 - F.col("longer")).otherwise(1)).withColumn(
+            "fits", F.col("marks").bitwiseAND(_mark("substring(s, now_read + 1)")) != 0)
+        whole = ends & F.col("edited") & (F.col("read") == F.length("s"))
         follows = same & ~ends & F.when(F.col("edited"), F.col("fits")).otherwise(
             (F.col("longer") != 0) | (F.col("words") > 1))
-        changes = edits & F.col("fits") & (F.col("now_read") <= F.length("s")) & (
-            (F.col("longer") != -1) | (F.col("letter") == F.expr("substring(s, read + 2, 1)")))
+        changes = edits & F.col("fits")
         onward = written(onward.where(whole | follows | changes).select(
             "s", "reads", F.col("now_read").alias("read"), F.concat("near", "letter").alias("near"),
             (F.col("edited") | edits).alias("edited"), "longer", whole.alias("whole")), "spelling-states")
@@ -124,6 +122,8 @@ def near_words(words: DataFrame) -> DataFrame:
         return F.when(F.col("reads"), F.col(word)).otherwise(F.reverse(word)).alias(word)
 
     walked = _walked(usual).select(forwards("s").alias("word"), forwards("near"))
+    walked = walked.select(F.explode(F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col(
+        "word").alias("near")))).alias("x")).select("x.*")
     return walked.unionAll(_long_pairs(words.where(F.length("word") >= WALKED_LENGTH))).distinct()
 
 
