@@ -79,3 +79,21 @@ def hashtags(text: Column | str) -> Column:
     """Lower-cased hashtags, '#' included."""
     return F.transform(F.regexp_extract_all(F.coalesce(col_or_name(text), F.lit("")),
                                             F.lit(HASHTAG), 0), lambda h: F.lower(h))
+
+
+def fold_case(text: Column | str) -> Column:
+    """ASCII letters in lower case, the only ones that Java's (?i) takes as equal."""
+    return F.translate(col_or_name(text), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def char_grams(text: Column | str, n: int) -> Column:
+    """Distinct substrings of n characters; none for a shorter text.
+
+    Built by zipping the character array with its shifted copies, so that the work grows with the length of the text
+    (cutting each substring out of the text would count its characters from the start every time).
+    """
+    chars = F.split(col_or_name(text), "")
+    grams = chars
+    for shift in range(1, n):
+        grams = F.zip_with(grams, F.slice(chars, shift + 1, 1 << 30), lambda a, b: F.concat(a, b))
+    return F.array_distinct(F.filter(grams, lambda g: g.isNotNull() & (g != "")))

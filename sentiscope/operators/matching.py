@@ -1,35 +1,31 @@
 """Substring matching of rows against a list of terms (topics, search terms).
 
-Three exact plans, chosen by the size of the term list (counted first):
+Two exact plans, chosen by the size of the term list (counted first):
 
 * up to MAX_NESTED_LOOP_TERMS: the list is broadcast and every row is tested
-  against every term in the JVM (a broadcast nested loop join);
-* up to MAX_BROADCAST_TERMS: the list travels to each Python worker, which
-  builds one Aho-Corasick automaton per task and finds all terms of a text in
-  a single pass over it, whatever the number of terms (Arrow-batched pandas UDF);
-* beyond: an equi-join on character n-grams. A term occurs in a text only if
-  the text holds the term's first n characters, so rows emit their distinct
-  n-grams, join the terms on their leading n-gram and test the whole term.
-
-All return one row per (row, matching term).
+  against every term (a broadcast nested loop join);
+* beyond: an equi-join on trigrams. A text that holds a term holds all of the
+  term's trigrams, so each term is listed under one of them, the rarest, and a
+  text meets only the terms listed under its own trigrams. Frequent trigrams
+  are no join keys, unless a term has no other.
+
+Both return one row per (row, matching term).
 """
 
 from __future__ import annotations
 
-import uuid
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions.text import clean_topic
+from ..functions.text import char_grams, clean_topic
 
-# Largest term list tested pair by pair in the JVM.
+# Largest term list tested pair by pair.
 MAX_NESTED_LOOP_TERMS = 64
-# Largest term list shipped to the workers; beyond it the n-gram join is used.
-MAX_BROADCAST_TERMS = 1_000_000
+# Largest term list that is sent to every executor; a longer one is shuffled.
+MAX_BROADCAST_TERMS = 200_000
 GRAM = 3
+# Rows looked at to tell which trigrams are rare.
+SAMPLE_ROWS = 20_000
 
 
 def tracked_topics(topics: DataFrame, max_rank: int | None = None) -> DataFrame:
@@ -52,59 +48,25 @@ def match_terms(rows: DataFrame, terms: DataFrame, text_col: str = "text",
     n = terms.count()
     if n <= min(limit, MAX_NESTED_LOOP_TERMS):
         return rows.join(F.broadcast(terms), F.col(text_col).contains(F.col(term_col)))
-    if n <= limit:
-        return _automaton_join(rows, terms, text_col, term_col)
-    return _gram_join(rows, terms, text_col, term_col)
-
-
-def _automaton_join(rows: DataFrame, terms: DataFrame, text_col: str, term_col: str) -> DataFrame:
-    """Find every term in each text with one Aho-Corasick pass; the list is proven bounded."""
-    values = [r[0] for r in terms.select(term_col).collect()]
-    extra = [c for c in terms.columns if c != term_col]
-    name = uuid.uuid4().hex
-
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def found(texts: pd.Series) -> pd.Series:
-        automaton = _automaton(name, values)
-        return pd.Series([[] if t is None else sorted({w for _, w in automaton.iter(t)}) for t in texts])
-
-    hits = rows.withColumn(term_col, F.explode(found(F.col(text_col))))
-    if extra:
-        hits = hits.join(terms, term_col)
-    return hits
-
-
-_AUTOMATA: dict[str, object] = {}
-
-
-def _automaton(name: str, values: list[str]):
-    """One automaton per worker process, kept while the same named list is in use."""
-    if name not in _AUTOMATA:
-        import ahocorasick
-
-        a = ahocorasick.Automaton()
-        for v in values:
-            a.add_word(v, v)
-        a.make_automaton()
-        _AUTOMATA.clear()
-        _AUTOMATA[name] = a
-    return _AUTOMATA[name]
-
-
-def _gram_join(rows: DataFrame, terms: DataFrame, text_col: str, term_col: str) -> DataFrame:
-    n = GRAM
-    keyed_terms = terms.withColumn("_key", F.substring(F.col(term_col), 1, n))
-    # Terms shorter than n are keyed by themselves; rows emit every distinct gram
-    # of length 1..n so that such short terms are found too.
-    t = F.col(text_col)
-    grams = F.array_distinct(F.flatten(F.array(*[_grams(t, k) for k in range(1, n + 1)])))
-    exploded = rows.withColumn("_key", F.explode(grams))
-    return (exploded.join(keyed_terms, "_key")
-            .where(F.col(text_col).contains(F.col(term_col)))
-            .drop("_key"))
-
-
-def _grams(text, k: int):
-    """Every substring of length k (or the whole text when shorter)."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - F.lit(k - 1), F.lit(1)))
-    return F.transform(starts, lambda i: F.substring(text, i, k))
+    listed = _by_rarest_gram(rows, terms, text_col, term_col)
+    grams = char_grams(text_col, GRAM)
+    short = terms.where(F.length(term_col) < GRAM).select(F.length(term_col)).distinct().collect()
+    for (length,) in short:  # at most two lengths
+        grams = F.concat(grams, char_grams(text_col, length))
+    keyed = rows.withColumn("_key", F.explode(grams))
+    return (keyed.join(F.broadcast(listed) if n <= limit else listed, "_key")
+            .where(F.col(text_col).contains(F.col(term_col))).drop("_key"))
+
+
+def _by_rarest_gram(rows: DataFrame, terms: DataFrame, text_col: str, term_col: str) -> DataFrame:
+    """The terms, each with the trigram that fewest texts of a bounded sample hold, as _key; a shorter term with itself.
+
+    A stream can't be sampled, so there the terms themselves tell which trigrams are rare.
+    """
+    texts = terms.select(term_col) if rows.isStreaming else rows.select(text_col).limit(SAMPLE_ROWS)
+    seen = texts.select(F.explode(char_grams(texts.columns[0], GRAM)).alias("_key")).groupBy("_key").agg(
+        F.count(F.lit(1)).alias("_n"))
+    own = F.when(F.length(term_col) < GRAM, F.array(term_col)).otherwise(char_grams(term_col, GRAM))
+    keys = terms.select(term_col, F.explode(own).alias("_key")).join(seen, "_key", "left")
+    rarest = keys.groupBy(term_col).agg(F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("n"), "_key"))["_key"].alias("_key"))
+    return terms.join(rarest, term_col)

@@ -6,10 +6,16 @@ code point; rows equal in both are interchangeable. Repeated rows count.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .. import schemas
+#: Keys that a task sums up before it sends them on.
+HELD_KEYS = 10_000
 
 
 def java_regex_is_valid(pattern: Column) -> Column:
@@ -56,34 +62,75 @@ def sentiment_stats(df: DataFrame) -> DataFrame:
                    F.avg("score").alias("score_mean"))
 
 
-def _entry() -> Column:
-    return F.struct(F.col("score").cast("double").alias("score"), F.col("text").alias("text"))
+def _ranked(matches: pa.Table, keys: list[str]) -> tuple[pa.Table, np.ndarray]:
+    """The rows by key and in ranking order, and where each key begins (and the last ends)."""
+    order = [(k, "ascending") for k in keys] + [("score", "descending"), ("text", "descending")]
+    matches = matches.take(pc.sort_indices(matches, sort_keys=order)).combine_chunks()
+    new = np.zeros(max(len(matches) - 1, 0), dtype=bool)
+    for k in keys:
+        new |= pc.not_equal(matches[k][1:], matches[k][:-1]).to_numpy()
+    return matches, np.r_[0, np.flatnonzero(new) + 1, len(matches)]
 
 
-def search_report(matches: DataFrame, k: int = 5) -> DataFrame:
-    """One row (top, bottom, stats) over rows (score, text).
+def summaries(matches: DataFrame, k: int = 5, keys: tuple[str, ...] = ()) -> DataFrame:
+    """For each key, the k first and the k last rows in ranking order with the sum and number of all: keys, top, bottom,
+    score_sum, post_count.
 
-    Only 2k rows and one statistics row leave the executors. The three parts are
-    tagged and folded by one global aggregate, so no join is needed.
+    Takes rows of string keys, a score and a text, none null. Each task sums up its rows in one pass, holding at most 2 k of
+    them for each key; those summaries are merged twice, so that no task gets one from every other. Without keys there is
+    always one row.
     """
-    m = matches.select(F.col("score").cast("double").alias("score"), F.col("text"))
-    top = top_posts(m, k).select(F.lit("top").alias("section"), "score", "text",
-                                 F.lit(None).cast(schemas.SEARCH_STATS).alias("stats"))
-    bottom = bottom_posts(m, k).select(F.lit("bottom").alias("section"), "score", "text",
-                                       F.lit(None).cast(schemas.SEARCH_STATS).alias("stats"))
-    stats = sentiment_stats(m).select(
-        F.lit("stats").alias("section"), F.lit(None).cast("double").alias("score"),
-        F.lit(None).cast("string").alias("text"),
-        F.struct("score_sum", "post_count", "score_mean").alias("stats"))
-    parts = top.unionByName(bottom).unionByName(stats)
-
-    def in_section(name: str) -> Column:
-        return F.when(F.col("section") == name, _entry())
-
-    return parts.agg(
-        F.sort_array(F.collect_list(in_section("top")), asc=False).alias("top"),
-        F.sort_array(F.collect_list(in_section("bottom")), asc=False).alias("bottom"),
-        F.first(F.col("stats"), ignorenulls=True).alias("stats"))
+    names = list(keys)
+    entries = "array<struct<score: double, text: string>>"
+    schema = ", ".join([*(f"{key} string" for key in names), f"top {entries}, bottom {entries}, score_sum double, post_count long"])
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple, list] = {}
+
+        def summed() -> pa.RecordBatch:
+            columns = [*zip(*held)] + [*zip(*held.values())]
+            return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=[*names, "top", "bottom", "score_sum", "post_count"])
+
+        posts = pa.list_(pa.struct([("score", pa.float64()), ("text", pa.string())]))
+        types = [pa.string()] * len(names) + [posts, posts, pa.float64(), pa.int64()]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows, bounds = _ranked(pa.Table.from_batches([batch]), names)
+            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                part = rows.slice(a, b - a)
+                first, last = (x.select(["score", "text"]).to_pylist() for x in (part.slice(0, k), part.slice(max(b - a - k, 0))))
+                key = tuple(rows[name][a].as_py() for name in names)
+                top, bottom, total, n = held.get(key, ([], [], 0.0, 0))
+                held[key] = [sorted(top + first, key=_rank, reverse=True)[:k], sorted(bottom + last, key=_rank, reverse=True)[-k:],
+                             total + (pc.sum(part["score"]).as_py() or 0.0), n + b - a]
+            if len(held) >= HELD_KEYS:
+                yield summed()
+                held.clear()
+        if held:
+            yield summed()
+
+    def merged(parts: DataFrame, by: list) -> DataFrame:
+        first = F.slice(F.sort_array(F.flatten(F.collect_list("top")), asc=False), 1, k)
+        last = F.slice(F.sort_array(F.flatten(F.collect_list("bottom"))), 1, k)
+        return parts.groupBy(*by).agg(first.alias("top"), F.reverse(last).alias("bottom"),
+                                      F.coalesce(F.sum("score_sum"), F.lit(0.0)).alias("score_sum"),
+                                      F.coalesce(F.sum("post_count"), F.lit(0)).cast("long").alias("post_count"))
+
+    # Adding zero makes -0.0 equal to 0.0.
+    plain = matches.select(*names, (F.col("score").cast("double") + F.lit(0.0)).alias("score"), "text")
+    parts = plain.mapInArrow(each, schema).withColumn("_part", F.floor(F.spark_partition_id() / 1000))
+    return merged(merged(parts, [*names, "_part"]), names)
+
+
+def _rank(post: dict) -> tuple[float, bytes]:
+    return post["score"], post["text"].encode()
+
+
+def search_report(matches: DataFrame, k: int = 5) -> DataFrame:
+    """One row (top, bottom, stats) over rows (score, text), read once."""
+    mean = F.when(F.col("post_count") > 0, F.col("score_sum") / F.col("post_count"))
+    return summaries(matches, k).select("top", "bottom", F.struct("score_sum", "post_count", mean.alias("score_mean")).alias("stats"))
 
 
 def filter_polarity(df: DataFrame, which: str, score: str = "score") -> DataFrame:
@@ -94,17 +141,15 @@ def filter_polarity(df: DataFrame, which: str, score: str = "score") -> DataFram
 
 
 def keyword_polarity(df: DataFrame, keyword: str, text_col: str = "text") -> DataFrame:
-    """One row (term, positive, negative, neutral) over the rows containing the keyword; zeros if none."""
-    hits = filter_keyword(df, keyword, text_col)
-    return hits.agg(F.lit(keyword).alias("term"), F.count_if(F.col("score") > 0).alias("positive"),
-                    F.count_if(F.col("score") < 0).alias("negative"),
-                    F.count_if(F.col("score") == 0).alias("neutral"))
-
-
-def extreme_posts(df: DataFrame) -> DataFrame:
-    """One row: the text of the lowest negative post (ties: smaller text) and of the highest
-    positive post (ties: larger text); null when there is none."""
-    low = F.min(F.when(F.col("score") < 0, F.struct("score", "text")))
-    high = F.max(F.when(F.col("score") > 0, F.struct("score", "text")))
-    return df.agg(low.alias("_neg"), high.alias("_pos")).select(
-        F.col("_neg.text").alias("most_negative"), F.col("_pos.text").alias("most_positive"))
+    """One row over the rows containing the keyword: term, positive, negative, neutral (zeros if none), most_negative and
+    most_positive.
+
+    most_negative is the text of the lowest negative post (ties: the smaller text), most_positive that of the highest
+    positive one (ties: the larger text); null when there is none.
+    """
+    low = F.min(F.when(F.col("score") < 0, F.struct("score", F.col(text_col).alias("text"))))
+    high = F.max(F.when(F.col("score") > 0, F.struct("score", F.col(text_col).alias("text"))))
+    return filter_keyword(df, keyword, text_col).agg(
+        F.lit(keyword).alias("term"), F.count_if(F.col("score") > 0).alias("positive"),
+        F.count_if(F.col("score") < 0).alias("negative"), F.count_if(F.col("score") == 0).alias("neutral"),
+        low["text"].alias("most_negative"), high["text"].alias("most_positive"))

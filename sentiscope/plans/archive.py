@@ -13,7 +13,7 @@ from ..functions.text import tokens
 from ..functions.timefmt import batch_time_of_dir, day_of
 from ..operators.matching import match_terms, tracked_topics
 from ..operators.reports import fold_rows, number_all, number_top, write_json_object
-from ..operators.search import (extreme_posts, filter_keyword, filter_pattern, filter_polarity,
+from ..operators.search import (filter_keyword, filter_pattern, filter_polarity,
                                 keyword_polarity, ranking, search_report)
 from ..sources.archive import union_archives
 from ..sources.tables import read_table
@@ -123,9 +123,9 @@ def keyword_topic_polarity_report(spark: SparkSession, data_dir: str,
     per_topic = match_terms(rows, topics).groupBy("topic").agg(*polarity_counts())
     all_topics = (topics.join(per_topic, "topic", "left").fillna(0, ["positive", "negative", "neutral"])
                   .agg(F.map_from_entries(F.collect_list(F.struct("topic", _counts_array()))).alias("topics")))
-    kw = keyword_polarity(rows, keyword).select(F.create_map("term", _counts_array()).alias("keyword"))
-    extremes = extreme_posts(filter_keyword(rows, keyword))
-    report = fold_rows(all_topics, kw, extremes).select("topics", "keyword", "most_negative", "most_positive")
+    kw = keyword_polarity(rows, keyword).select(F.create_map("term", _counts_array()).alias("keyword"), "most_negative",
+                                                "most_positive")
+    report = fold_rows(all_topics, kw).select("topics", "keyword", "most_negative", "most_positive")
     if output:
         write_json_object(report, output)
     return report

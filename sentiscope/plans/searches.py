@@ -9,8 +9,7 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..functions.timefmt import day_of
 from ..operators.matching import MAX_BROADCAST_TERMS, match_terms
-from ..operators.reports import number_top_per_group
-from ..operators.search import java_regex_is_valid
+from ..operators.search import java_regex_is_valid, summaries
 from ..sources.tables import read_table
 
 # Whitespace trimmed from typed terms: ASCII controls and Unicode separators.
@@ -69,19 +68,14 @@ def _regex_matches(rows: DataFrame, patterns: DataFrame) -> DataFrame:
     return out
 
 
-def _entries(section: Column) -> Column:
-    return F.sort_array(F.collect_list(F.when(section, F.struct(
-        F.col("score").alias("score"), F.col("text").alias("text")))), asc=False)
-
-
 def web_search_answers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Answer every typed search with its report over the compact archive.
 
     Each distinct pattern is evaluated once. Plain-text patterns match by
     case-folded containment (exact for Java's ASCII case-insensitive matching)
     through the term matcher; real regular expressions are tested with rlike.
-    Per pattern, the k best and k worst matches come from a salted top-k so
-    that a pattern matching most of the archive is ranked by many tasks.
+    Each task reduces its matches to one summary for each pattern, so only
+    those are shuffled, also for a pattern that matches most of the archive.
     """
     requests = read_table(spark, data_dir, "search_requests").select(
         "request_id", F.coalesce(F.col("query_str"), F.lit("")).alias("pattern"))
@@ -105,24 +99,12 @@ def web_search_answers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
             .unionByName(empty_hits.select("pattern", "score", "text"))
             .unionByName(regex_hits.select("pattern", "score", "text")))
 
-    stats = hits.groupBy("pattern").agg(F.sum("score").alias("score_sum"),
-                                        F.count(F.lit(1)).alias("post_count"),
-                                        F.avg("score").alias("score_mean"))
-    desc = [F.col("score").desc(), F.col("text").desc()]
-    asc = [F.col("score").asc(), F.col("text").asc()]
-    top = number_top_per_group(hits, ["pattern"], desc, k).withColumn("_top", F.lit(True))
-    bottom = number_top_per_group(hits, ["pattern"], asc, k).withColumn("_top", F.lit(False))
-    lists = top.unionByName(bottom).groupBy("pattern").agg(
-        _entries(F.col("_top")).alias("top"), _entries(~F.col("_top")).alias("bottom"))
-
-    answers = (patterns.join(stats, "pattern", "left").join(lists, "pattern", "left")
-               .select("pattern", "valid",
-                       F.when(F.col("valid"), F.coalesce("top", F.array().cast(T.ArrayType(schemas.POST_ENTRY))))
-                       .alias("top"),
-                       F.when(F.col("valid"), F.coalesce("bottom", F.array().cast(T.ArrayType(schemas.POST_ENTRY))))
-                       .alias("bottom"),
-                       F.when(F.col("valid"), F.struct(
-                           F.coalesce("score_sum", F.lit(0.0)).alias("score_sum"),
-                           F.coalesce("post_count", F.lit(0)).cast("long").alias("post_count"),
-                           F.col("score_mean").alias("score_mean"))).alias("stats")))
+    found = summaries(hits, k, ("pattern",))
+    none = F.array().cast(T.ArrayType(schemas.POST_ENTRY))
+    mean = F.col("score_sum") / F.col("post_count")
+    answers = patterns.join(found, "pattern", "left").select(
+        "pattern", "valid", *(F.when(F.col("valid"), F.coalesce(x, none)).alias(x) for x in ("top", "bottom")),
+        F.when(F.col("valid"), F.struct(F.coalesce("score_sum", F.lit(0.0)).alias("score_sum"),
+                                        F.coalesce("post_count", F.lit(0)).cast("long").alias("post_count"),
+                                        mean.alias("score_mean"))).alias("stats"))
     return requests.join(answers, "pattern", "left").select("request_id", "valid", "top", "bottom", "stats")

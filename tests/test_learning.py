@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from sentiscope.llm import near_copies
+from sentiscope.operators import similarity
 from sentiscope.plans import discovery, learning
 
 
@@ -48,10 +48,10 @@ def test_near_duplicate_groups_match_a_comparison_of_all_texts(spark, sf001):
     assert found and found == {i: group[t] for t in linked for i in texts[t]}
 
 
-@pytest.mark.parametrize("group_rows", [4096, 50])
-def test_near_duplicates_are_found_in_buckets_of_less_similar_texts(spark, monkeypatch, group_rows):
+@pytest.mark.parametrize("sample", [20_000, 50])
+def test_near_duplicates_are_found_among_less_similar_texts(spark, monkeypatch, sample):
     """Made-up posts of one template: each is just similar enough to one other and too unlike all the rest."""
-    monkeypatch.setattr(near_copies, "GROUP_ROWS", group_rows)
+    monkeypatch.setattr(similarity, "SAMPLE_SETS", sample)
     draw = random.Random(5)
 
     def letters(n):

@@ -1,4 +1,4 @@
-"""The three substring-matching plans return the same (row, term) pairs."""
+"""The substring-matching plans return the same (row, term) pairs."""
 
 from __future__ import annotations
 
@@ -10,11 +10,12 @@ TEXTS = ["night market tonight", "the Night Market", "a", "", "rent and parent",
 TERMS = ["night", "Night Market", "a", "ab", "abc", "rent", "bus", "#SpringMelt", "x", "café", "t t"]
 
 
-def test_plans_agree(spark):
+def test_plans_agree(spark, monkeypatch):
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "id long, text string")
     terms = spark.createDataFrame([(t,) for t in TERMS], "topic string")
     expected = [(i, t, term) for i, t in enumerate(TEXTS) for term in TERMS if term in t]
     nested = matching.match_terms(rows, terms).select("id", "text", "topic").collect()
-    automaton = matching._automaton_join(rows, terms, "text", "topic").select("id", "text", "topic").collect()
-    grams = matching._gram_join(rows, terms, "text", "topic").select("id", "text", "topic").collect()
-    assert bag(nested) == bag(automaton) == bag(grams) == bag(expected)
+    monkeypatch.setattr(matching, "MAX_NESTED_LOOP_TERMS", 3)
+    sent = matching.match_terms(rows, terms).select("id", "text", "topic").collect()
+    shuffled = matching.match_terms(rows, terms, limit=2).select("id", "text", "topic").collect()
+    assert bag(nested) == bag(sent) == bag(shuffled) == bag(expected)

@@ -13,8 +13,9 @@ JOBS = sorted(all_reference_sql())
 def _job(name):
     from sentiscope.plans import (archive, feed, maintenance, searches, social, statuses, tokens, topics,
                                   trends)
+    from sentiscope.streaming import archive_index
     from sentiscope.streaming import jobs as streams
-    for module in (archive, feed, maintenance, searches, social, statuses, tokens, topics, trends, streams):
+    for module in (archive, feed, maintenance, searches, social, statuses, tokens, topics, trends, streams, archive_index):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

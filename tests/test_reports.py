@@ -8,6 +8,7 @@ import re
 import pandas as pd
 import pytest
 
+from sentiscope.operators import search
 from sentiscope.plans import archive, searches
 
 
@@ -68,12 +69,49 @@ def test_web_search_answers_for_plain_patterns(spark, sf001):
     assert checked > 10
 
 
-def test_web_search_answers_flags_invalid_patterns(spark, sf001):
-    reqs = _table(sf001, "search_requests")
-    got = {r.request_id: r for r in searches.web_search_answers(spark, sf001).collect()}
-    for rid, q in zip(reqs.request_id, reqs.query_str):
-        if q in ("(", "[", "*", "a{"):
-            assert got[rid].valid is False and got[rid].top is None and got[rid].stats is None
+def test_web_search_answers_for_regular_expressions(spark, sf001, scratch):
+    """Made-up requests: expressions that mean the same in Java and in Python, invalid ones, and none."""
+    patterns = ["sun+y", "gr.at", "win$", "^rt", "(rain|snow)", "\\bha\\b", "[a-c]{3}", "zq+x", None, "(", "[a-", "*", "a{"]
+    requests = pd.DataFrame({"request_id": range(2 * len(patterns)), "requested_at": pd.Timestamp("2026-03-02", tz="UTC"),
+                             "session_id": "s", "query_str": patterns * 2})
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    requests.to_parquet(os.path.join(folder, "search_requests.parquet"), index=False, coerce_timestamps="us")
+    spark.read.parquet(f"{sf001}/compact_archive.parquet").write.parquet(f"{folder}/compact_archive.parquet")
+    compact = _table(sf001, "compact_archive")
+    compact = compact[compact.score.notna()].assign(text=lambda d: d.text.fillna(""))
+    got = {r.request_id: r for r in searches.web_search_answers(spark, folder).collect()}
+    assert len(got) == len(requests)
+    for i, p in enumerate(patterns * 2):
+        if p in ("(", "[a-", "*", "a{"):
+            assert got[i].valid is False and got[i].top is None and got[i].bottom is None and got[i].stats is None
+            continue
+        rows = compact[compact.text.str.contains(p or "", case=False, regex=True)]
+        top, bottom, stats = _report(rows)
+        assert got[i].valid and [tuple(e) for e in got[i].top] == top and [tuple(e) for e in got[i].bottom] == bottom
+        assert tuple(got[i].stats) == stats
+
+
+def test_summaries_with_ties_and_repeated_rows(spark, monkeypatch):
+    monkeypatch.setattr(search, "HELD_KEYS", 2)
+    rows = [(key, float(i % 4 - 1), text) for key in "abc" for i in range(30) for text in ("x", "é", "x")] + [("d", -0.0, "z")]
+    df = spark.createDataFrame(rows, "key string, score double, text string").repartition(7)
+    for k in (2, 100):
+        got = {r.key: (r.top, r.bottom, r.score_sum, r.post_count) for r in search.summaries(df, k, ("key",)).collect()}
+        assert set(got) == set("abcd")
+        for key, (top, bottom, total, n) in got.items():
+            part = pd.DataFrame([r[1:] for r in rows if r[0] == key], columns=["score", "text"])
+            assert ([tuple(x) for x in top], [tuple(x) for x in bottom], (total, n)) == (*_report(part, k)[:2], _report(part)[2][:2])
+    assert tuple(search.search_report(df.limit(0)).first()) == ([], [], (0.0, 0, None))
+
+
+def test_reports_read_the_archive_once_for_each_question(spark, sf001):
+    def scans(df, table):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        return sum("FileScan" in line and table in line for line in plan.splitlines())
+
+    assert scans(archive.archive_search_report(spark, sf001), "compact_archive") == 1
+    assert scans(archive.keyword_topic_polarity_report(spark, sf001), "wide_archive") == 2
 
 
 def test_search_term_popularity_folds_case_and_space(spark, sf001):
