@@ -54,10 +54,11 @@ def _identifiers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _pieces(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Bytes of texts, where strings of the wanted length begin there, in which text each lies, and where in it."""
     for first, data, offsets in runs(column):
+        texts = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
         for at in range(0, len(data) - LENGTH + 1, _PIECE):
             piece = data[at:at + _PIECE + LENGTH - 1]
             begins = np.arange(at, at + len(piece) - LENGTH + 1)
-            text = np.searchsorted(offsets, begins, side="right") - 1
+            text = texts[at:at + len(begins)]
             whole = offsets[text + 1] - begins >= LENGTH
             begins, text = begins[whole], text[whole]
             if len(begins):
