@@ -147,13 +147,13 @@ def _planted(rows: DataFrame) -> tuple[DataFrame, HyperplaneTree] | None:
     return leaves, tree
 
 
-def _best(scores: np.ndarray, allowed: np.ndarray, k: int) -> np.ndarray:
-    """The places of the k highest allowed scores; ties go to the earlier place."""
-    places = np.flatnonzero(allowed)
-    if len(places) > k:
-        least = np.partition(scores[places], -k)[-k]
-        places = places[scores[places] >= least]
-    return places[np.lexsort((places, -scores[places]))[:k]]
+def _best(scores: np.ndarray, allowed: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Line and column of the k highest allowed scores of each line; ties go to the earlier column."""
+    line, column = np.nonzero(allowed)
+    order = np.lexsort((column, -scores[line, column], line))
+    line, column = line[order], column[order]
+    first = np.arange(len(line)) - np.searchsorted(line, line) < k
+    return line[first], column[first]
 
 
 def _searched(k: int, same_label: bool):
@@ -170,11 +170,14 @@ def _searched(k: int, same_label: bool):
         values = vectors.astype(np.float64) if exact else vectors
         for at in range(0, len(anchors), AT_ONCE):
             some = anchors[at:at + AT_ONCE]
-            for q, scores in zip(some, (values[some] @ values[rows].T).astype(np.int64)):
-                others = ((labels[rows] == labels[q]) == same_label) & (ids[rows] != ids[q])
-                for window, (least, most) in enumerate(zip(low[q], high[q])):
-                    best = _best(scores, others & (scores >= least) & (scores <= most), k)
-                    found.append((np.full(len(best), ids[q]), np.full(len(best), window), ids[rows[best]], scores[best]))
+            scores = (values[some] @ values[rows].T).astype(np.int64)
+            others = ((labels[rows] == labels[some, None]) == same_label) & (ids[rows] != ids[some, None])
+            for window in range(max(len(low[q]) for q in some)):
+                has = np.array([i for i, q in enumerate(some) if len(low[q]) > window])
+                least, most = (np.array([x[q][window] for q in some[has]])[:, None] for x in (low, high))
+                inside = scores[has]
+                line, column = _best(inside, others[has] & (inside >= least) & (inside <= most), k)
+                found.append((ids[some[has[line]]], np.full(len(line), window), ids[rows[column]], inside[line, column]))
         return pa.record_batch([pa.array(np.concatenate(x)) for x in zip(*found)],
                                names=["anchor_id", "window", "id", "score"])
     return work
