@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -164,9 +165,19 @@ def lost_batch_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_lost_batches(spark: SparkSession, data_dir: str, archive: str, rejected: str) -> None:
-    """Append the lost batches to an archive table (batch_dir, score, text), and their malformed lines to another."""
+    """Append the lost batches to an archive table (batch_dir, score, text), and their malformed lines to another.
+
+    A batch of malformed lines only stays lost, so lines that were set aside before are left out.
+    """
     rows = lost_batch_recovery(spark, data_dir).select(
         F.concat(F.lit("Tweets."), "batch_key", F.lit(".csv")).alias("batch_dir"), "score", "text")
     _, malformed = split_envelopes(_lines_of_lost_batches(spark, data_dir), keep=("arrived_at",))
-    malformed.select("value", "arrived_at", "reason").write.mode("append").parquet(rejected)
+    malformed = malformed.select("value", "arrived_at", "reason")
+    try:
+        before = spark.read.schema(malformed.schema).parquet(rejected).select("value", "arrived_at").distinct()
+        malformed = malformed.join(before, ["value", "arrived_at"], "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # nothing was set aside so far
+            raise
+    malformed.write.mode("append").parquet(rejected)
     rows.write.mode("append").parquet(archive)

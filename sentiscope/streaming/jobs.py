@@ -19,8 +19,9 @@ starts anew in a fresh folder under the shared work root.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from .. import schemas
@@ -42,26 +43,36 @@ from .runner import (batch_publisher, evaluated_once, latest_batch, latest_per_k
 
 # ---------------------------------------------------------------- distinct statuses
 
-def start_distinct(statuses: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
+def start_distinct(statuses: DataFrame, table: str, checkpoint: str, scorer: Scorer | None = None) -> StreamingQuery:
     """Start a stream that appends each status id once to a Parquet table, however late it arrives.
 
     Copies of a status share its arrival time, so a micro-batch is compared only with the stored rows of its own time
-    range; file statistics let Spark skip the others. A batch that is run again after a failure adds nothing twice.
+    range, and with those that have none; file statistics let Spark skip the others. A batch that is run again after a
+    failure adds nothing twice. With a scorer, each row also gets its score: a micro-batch can be joined with a lexicon of
+    any size and summed up, which the streams that read the table could not do without state.
     """
     def publish(batch: DataFrame, _: int) -> None:
         arrival = F.unix_micros("received_at")
         first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
         bounds = [F.timestamp_micros(F.lit(x).cast("long")) for x in (first, last)]
-        merge_new_keys(batch.sparkSession, batch, table, "id", F.col("received_at").between(*bounds))
+        if scorer is not None:
+            batch = scorer.add_score(batch.withColumn("_text", _plain_text()), "_text", "score").drop("_text")
+        merge_new_keys(batch.sparkSession, batch, table, "id",
+                       F.col("received_at").between(*bounds) | F.col("received_at").isNull())
 
     return (statuses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
             .trigger(availableNow=True).start())
 
 
-def _distinct_statuses_table(spark: SparkSession, data_dir: str, base: str) -> str:
-    """Replay the data folder's statuses into base/distinct."""
+def _plain_text() -> Column:
+    return normalize(F.coalesce(resolve_text(), F.lit("")))
+
+
+def _distinct_statuses_table(spark: SparkSession, data_dir: str, base: str, scorer: Scorer | None = None) -> str:
+    """Replay the data folder's statuses into base/distinct; they are scored there if the lexicon is a large one."""
     out = f"{base}/distinct"
-    run(start_distinct(read_stream_table(spark, data_dir, "statuses"), out, f"{base}/_checkpoints/distinct"))
+    run(start_distinct(read_stream_table(spark, data_dir, "statuses"), out, f"{base}/_checkpoints/distinct",
+                       scorer if scorer is not None and scorer.inline is None else None))
     return out
 
 
@@ -69,6 +80,13 @@ def _read_status_stream(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.schema(schemas.STATUS).parquet(path)
 
 
+def _read_scored_stream(spark: SparkSession, path: str, scorer: Scorer) -> DataFrame:
+    """The distinct statuses as a stream, with their scores."""
+    if scorer.inline is None:
+        return spark.readStream.schema(T.StructType([*schemas.STATUS, T.StructField("score", T.DoubleType())])).parquet(path)
+    return scorer.add_score(_read_status_stream(spark, path).withColumn("_text", _plain_text()), "_text", "score").drop("_text")
+
+
 def status_dedup_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every status id once: post_id, created_at, received_at, lang, author_id."""
     base = work_dir or new_work_dir(spark, "status_dedup")
@@ -83,14 +101,14 @@ def read_table_at(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- status scorer
 
-def scored_status_stream(statuses: DataFrame, topics: DataFrame, scorer: Scorer,
-                         batch_seconds: int = 2, max_rank: int = 9) -> tuple[DataFrame, DataFrame]:
-    """(archive rows, statuses set aside) from a stream of distinct statuses.
+def scored_status_stream(statuses: DataFrame, topics: DataFrame, batch_seconds: int = 2,
+                         max_rank: int = 9) -> tuple[DataFrame, DataFrame]:
+    """(archive rows, statuses set aside) from a stream of distinct, scored statuses.
 
     English statuses whose resolved text mentions a tracked topic (ignoring case)
-    are normalised, scored, have commas turned into spaces after scoring and
-    are stamped with the end of their arrival batch. Statuses without a text are
-    set aside, whatever their language.
+    are normalised, have commas turned into spaces and are stamped with the end
+    of their arrival batch. Statuses without a text are set aside, whatever
+    their language.
     """
     text = resolve_text()
     english = statuses.where(F.col("lang") == "en")
@@ -98,9 +116,8 @@ def scored_status_stream(statuses: DataFrame, topics: DataFrame, scorer: Scorer,
     ranked = topics.where(F.col("rank").between(1, max_rank))
     on_topic = track_topics(english.where(text.isNotNull()), ranked, text)
     rows = on_topic.select(F.col("id").alias("post_id"), F.col("user.id").alias("author_id"),
-                           normalize(text).alias("text"), "received_at")
-    scored = scorer.add_score(rows, "text", "score")
-    archive = scored.select(
+                           normalize(text).alias("text"), "received_at", "score")
+    archive = rows.select(
         "post_id", "author_id", "score", F.translate("text", ",", " ").alias("text"),
         interval_end("received_at", batch_seconds).alias("batch_time")).withColumn(
         "batch_key", batch_key("batch_time"))
@@ -111,10 +128,10 @@ def status_stream_scoring(spark: SparkSession, data_dir: str, work_dir: str | No
     """Replay statuses through the status scorer; return the compact archive it appended."""
     prepare(spark)
     base = work_dir or new_work_dir(spark, "status_stream_scoring")
-    distinct = _distinct_statuses_table(spark, data_dir, base)
-    archive, set_aside = scored_status_stream(_read_status_stream(spark, distinct),
-                                              read_table(spark, data_dir, "topics"),
-                                              scorer_for(spark, data_dir))
+    scorer = scorer_for(spark, data_dir)
+    distinct = _distinct_statuses_table(spark, data_dir, base, scorer)
+    archive, set_aside = scored_status_stream(_read_scored_stream(spark, distinct, scorer),
+                                              read_table(spark, data_dir, "topics"))
     q1 = start_append(archive.hint("rebalance", "batch_key"), f"{base}/archive", f"{base}/_checkpoints/archive",
                       partition_by=("batch_key",))
     q2 = start_append(set_aside, f"{base}/no_text", f"{base}/_checkpoints/no_text")
@@ -174,11 +191,10 @@ def envelope_stream_scoring_wide(spark: SparkSession, data_dir: str, work_dir: s
 
 def _scored_distinct(spark: SparkSession, data_dir: str, base: str, scorer: Scorer) -> DataFrame:
     """Stream of distinct statuses with normalised text and score."""
-    distinct = _distinct_statuses_table(spark, data_dir, base)
-    s = _read_status_stream(spark, distinct).select(
+    distinct = _distinct_statuses_table(spark, data_dir, base, scorer)
+    return _read_scored_stream(spark, distinct, scorer).select(
         F.col("id").alias("post_id"), F.col("user.id").alias("author_id"), "created_at", "received_at",
-        normalize(F.coalesce(resolve_text(), F.lit(""))).alias("text"))
-    return scorer.add_score(s, "text", "score")
+        _plain_text().alias("text"), "score")
 
 
 def windowed_sentiment_stream_df(posts: DataFrame, minutes: int = 10, lateness_minutes: int = 60) -> DataFrame:

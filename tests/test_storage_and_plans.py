@@ -58,6 +58,9 @@ def test_lost_batches_are_recovered_once(spark, sf001, scratch):
     assert maintenance.lost_batch_recovery(spark, scratch).count() > 0
     maintenance.recover_lost_batches(spark, scratch, f"{scratch}/compact_archive.parquet", f"{scratch}/rejected")
     assert maintenance.lost_batch_recovery(spark, scratch).count() == 0
+    set_aside = spark.read.parquet(f"{scratch}/rejected").count()
+    maintenance.recover_lost_batches(spark, scratch, f"{scratch}/compact_archive.parquet", f"{scratch}/rejected")
+    assert spark.read.parquet(f"{scratch}/rejected").count() == set_aside > 0
 
 
 def test_merge_into_keyed_table_is_idempotent(spark, sf001, scratch):

@@ -322,3 +322,30 @@ def test_live_search_sees_stored_and_new_posts(spark, sf001, scratch):
     assert got.stats.post_count == stored + jobs.envelope_stream_scoring_compact(spark, sf001).count()
     again = jobs.live_archive_search(spark, sf001, pattern="", work_dir=scratch).first()
     assert again == got
+
+
+def test_large_lexicons_score_streams_alike(spark, sf001, scratch, monkeypatch):
+    """Below and above the limit for inlined lexicons, and when the work folder is used again after more posts came."""
+    data = os.path.join(scratch, "data")
+    for name in ("lexicon", "topics"):
+        read_table(spark, sf001, name).write.parquet(f"{data}/{name}.parquet")
+    landed = read_table(spark, sf001, "statuses").repartition(1).persist()
+    early = F.pmod(F.col("id"), F.lit(3)) > 0
+    landed.where(early).write.parquet(f"{data}/statuses.parquet")
+    inline = jobs.scorer_for
+    monkeypatch.setattr(jobs, "scorer_for", lambda *a: Scorer(read_table(spark, data, "lexicon"), inline_limit=10))
+    jobs.status_stream_scoring(spark, data, f"{scratch}/work")
+    landed.where(~early).unionAll(landed.where(early).limit(50)).write.mode("append").parquet(f"{data}/statuses.parquet")
+    joined = jobs.status_stream_scoring(spark, data, f"{scratch}/work").collect()
+    windows = jobs.running_topic_polarity_stream(spark, data).collect()
+    monkeypatch.setattr(jobs, "scorer_for", inline)
+    assert bag(joined) == bag(jobs.status_stream_scoring(spark, sf001).collect())
+    assert bag(windows) == bag(jobs.running_topic_polarity_stream(spark, sf001).collect())
+
+
+def test_statuses_without_an_arrival_time_pass_once(spark, sf001, scratch):
+    rows = read_table(spark, sf001, "statuses").limit(3).withColumn("received_at", F.lit(None).cast("timestamp"))
+    for _ in range(2):
+        rows.write.mode("append").parquet(f"{scratch}/data/statuses.parquet")
+        found = jobs.status_dedup_stream(spark, f"{scratch}/data", f"{scratch}/work")
+    assert found.count() == found.select("post_id").distinct().count() == rows.select("id").distinct().count()
