@@ -9,8 +9,8 @@ from .groups import corpus_table
 
 #: A line on more than this part of a site's pages is boilerplate.
 RATIO = 0.1
-#: ... if it is on at least so many pages; on a site of a few pages a ratio says little.
-LEAST_PAGES = 5
+#: ... if it is repeated at all.
+LEAST_PAGES = 2
 
 
 def _line_hash(line: Column) -> Column:

@@ -9,7 +9,7 @@ from sentiscope.llm import boilerplate
 from sentiscope.llm.groups import corpus_table
 
 
-def brute_force(rows, ratio=0.1, least=5):
+def brute_force(rows, ratio=0.1, least=2):
     """Cleaned text and dropped lines of each (host, text)."""
     pages, on = Counter(h for h, _ in rows), Counter()
 
