@@ -55,13 +55,6 @@ def bottom_posts(df: DataFrame, k: int = 5) -> DataFrame:
     return df.orderBy(*ranking(descending=False)).limit(k)
 
 
-def sentiment_stats(df: DataFrame) -> DataFrame:
-    """One row: score_sum (0 when empty), post_count, score_mean (null when empty)."""
-    return df.agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("score_sum"),
-                   F.count(F.lit(1)).alias("post_count"),
-                   F.avg("score").alias("score_mean"))
-
-
 def _ranked(matches: pa.Table, keys: list[str]) -> tuple[pa.Table, np.ndarray]:
     """The rows by key and in ranking order, and where each key begins (and the last ends)."""
     order = [(k, "ascending") for k in keys] + [("score", "descending"), ("text", "descending")]
