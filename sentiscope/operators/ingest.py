@@ -11,6 +11,9 @@ from ..functions.text import envelope_safe
 from ..functions.timefmt import batch_key, interval_end
 from .matching import MAX_BROADCAST_TERMS, match_terms
 
+# Longest topic list that a stream can track; it is sent to every executor.
+MAX_STREAM_TOPICS = 1_000_000
+
 
 def filter_language(posts: DataFrame, langs: Iterable[str] = ("en",), col: str = "lang") -> DataFrame:
     """Keep the listed languages."""
@@ -31,14 +34,14 @@ def track_topics(posts: DataFrame, topics: DataFrame, text: Column, topic_col: s
 
     Topics are used as given, trimmed; empty ones are ignored. A topic list
     proven small by a count is broadcast into a semi join; a longer one (batch
-    only) is matched by the exact n-gram join and reduced to one row per post.
+    only) is matched by the exact trigram join and reduced to one row per post.
     """
     tracked = (topics.select(F.lower(F.trim(F.col(topic_col))).alias("_topic"))
                .where(F.col("_topic") != "").distinct())
-    if tracked.count() <= limit:
+    if tracked.count() <= (max(limit, MAX_STREAM_TOPICS) if posts.isStreaming else limit):
         return posts.join(F.broadcast(tracked), F.lower(text).contains(F.col("_topic")), "left_semi")
     if posts.isStreaming:
-        raise ValueError(f"a stream can track at most {limit} topics")
+        raise ValueError(f"a stream can track at most {MAX_STREAM_TOPICS} topics")
     keyed = posts.withColumn("_row", F.monotonically_increasing_id()).withColumn("_lower", F.lower(text))
     hits = match_terms(keyed, tracked, text_col="_lower", term_col="_topic", limit=limit)
     return hits.dropDuplicates(["_row"]).drop("_row", "_lower", "_topic")

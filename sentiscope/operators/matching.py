@@ -25,7 +25,7 @@ MAX_NESTED_LOOP_TERMS = 64
 MAX_BROADCAST_TERMS = 200_000
 GRAM = 3
 # Rows looked at to tell which trigrams are rare.
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 2_000
 
 
 def tracked_topics(topics: DataFrame, max_rank: int | None = None) -> DataFrame:
@@ -53,7 +53,8 @@ def match_terms(rows: DataFrame, terms: DataFrame, text_col: str = "text",
     short = terms.where(F.length(term_col) < GRAM).select(F.length(term_col)).distinct().collect()
     for (length,) in short:  # at most two lengths
         grams = F.concat(grams, char_grams(text_col, length))
-    keyed = rows.withColumn("_key", F.explode(grams))
+    # explode_outer: plain explode would make the optimizer cut each text twice, once for a filter.
+    keyed = rows.withColumn("_key", F.explode_outer(grams))
     return (keyed.join(F.broadcast(listed) if n <= limit else listed, "_key")
             .where(F.col(text_col).contains(F.col(term_col))).drop("_key"))
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Keys that a task sums up before it sends them on.
 HELD_KEYS = 10_000
+#: Bytes of rows that a task ranks together.
+GATHERED_BYTES = 32 << 20
 
 
 def java_regex_is_valid(pattern: Column) -> Column:
@@ -65,6 +67,20 @@ def _ranked(matches: pa.Table, keys: list[str]) -> tuple[pa.Table, np.ndarray]:
     return matches, np.r_[0, np.flatnonzero(new) + 1, len(matches)]
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches put together until they take GATHERED_BYTES, so that a key's rows are ranked a few times only."""
+    waiting, size = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            waiting.append(batch)
+            size += batch.nbytes
+        if size >= GATHERED_BYTES:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def summaries(matches: DataFrame, k: int = 5, keys: tuple[str, ...] = ()) -> DataFrame:
     """For each key, the k first and the k last rows in ranking order with the sum and number of all: keys, top, bottom,
     score_sum, post_count.
@@ -86,10 +102,8 @@ def summaries(matches: DataFrame, k: int = 5, keys: tuple[str, ...] = ()) -> Dat
 
         posts = pa.list_(pa.struct([("score", pa.float64()), ("text", pa.string())]))
         types = [pa.string()] * len(names) + [posts, posts, pa.float64(), pa.int64()]
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows, bounds = _ranked(pa.Table.from_batches([batch]), names)
+        for gathered in _gathered(batches):
+            rows, bounds = _ranked(gathered, names)
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
                 part = rows.slice(a, b - a)
                 first, last = (x.select(["score", "text"]).to_pylist() for x in (part.slice(0, k), part.slice(max(b - a - k, 0))))
