@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.scoring import polarity_counts
 from ..functions.text import char_grams, clean_topic
 
 # Largest term list tested pair by pair.
@@ -59,6 +60,25 @@ def match_terms(rows: DataFrame, terms: DataFrame, text_col: str = "text",
             .where(F.col(text_col).contains(F.col(term_col))).drop("_key"))
 
 
+def term_opinion(rows: DataFrame, terms: DataFrame, term_col: str = "topic") -> DataFrame:
+    """For each term that a row (score, text) contains: the term, positive, negative, neutral, lowest, highest.
+
+    lowest is the lowest-scoring negative row as (score, text), ties to the smaller text, highest the highest-scoring
+    positive one, ties to the larger text; null when there is none. See merge_opinion for adding up several results.
+    """
+    post = F.struct(F.col("score").cast("double").alias("score"), "text")
+    return match_terms(rows, terms, term_col=term_col).groupBy(term_col).agg(
+        *polarity_counts(), F.min(F.when(F.col("score") < 0, post)).alias("lowest"),
+        F.max(F.when(F.col("score") > 0, post)).alias("highest"))
+
+
+def merge_opinion(parts: DataFrame, term_col: str = "topic") -> DataFrame:
+    """One row for each term from results of term_opinion over separate rows; missing counts are 0."""
+    return parts.groupBy(term_col).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("positive", "negative", "neutral")),
+        F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+
+
 def _by_rarest_gram(rows: DataFrame, terms: DataFrame, text_col: str, term_col: str) -> DataFrame:
     """The terms, each with the trigram that fewest texts of a bounded sample hold, as _key; a shorter term with itself.
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.text import NON_ASCII
+from ..operators.matching import term_opinion
+from ..session import new_work_dir
 from ..sources.tables import read_table
 
 
@@ -46,6 +48,35 @@ def read_topic_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).json(path).select("place_id", "rank", "topic")
 
 
+def usable_topics(saved: DataFrame) -> DataFrame:
+    """The topics of a saved list as posts are searched for them: place_id, rank, topic.
+
+    Names are trimmed and empty ones dropped. Of a place's names that are then equal, the one with the smallest rank stays.
+    """
+    return (saved.withColumn("topic", F.trim("topic")).where(F.col("topic") != "")
+            .groupBy("place_id", "topic").agg(F.min("rank").alias("rank")).select("place_id", "rank", "topic"))
+
+
+def captured_topic_report(spark: SparkSession, data_dir: str, topic_list: str | None = None) -> DataFrame:
+    """Archived opinion on what is trending at each place: place_id, rank, topic, positive, negative, neutral, most_positive,
+    most_negative.
+
+    The topics come from a list that write_topic_list saved. Without one, the present trends are captured and saved first.
+    A wide-archive post counts under every topic that its text contains; topics without posts have zeros.
+    """
+    if topic_list is None:
+        topic_list = new_work_dir(spark, "topic_list")
+        write_topic_list(trend_topic_capture(spark, data_dir), topic_list)
+    topics = usable_topics(read_topic_list(spark, topic_list))
+    posts = read_table(spark, data_dir, "wide_archive").where(F.col("score").isNotNull()).select(
+        "score", F.coalesce("text", F.lit("")).alias("text"))
+    # Places share topics, so each topic is searched for once.
+    opinion = term_opinion(posts, topics.select("topic").distinct())
+    return (topics.join(opinion, "topic", "left").fillna(0, ["positive", "negative", "neutral"])
+            .select("place_id", "rank", "topic", "positive", "negative", "neutral",
+                    F.col("highest.text").alias("most_positive"), F.col("lowest.text").alias("most_negative")))
+
+
 def trend_topic_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per place and trend name: responses listing it, first and last seen, best position."""
     names = _trend_names(read_table(spark, data_dir, "trend_responses"))
