@@ -11,12 +11,12 @@ JOBS = sorted(all_reference_sql())
 
 
 def _job(name):
-    from sentiscope.plans import (archive, feed, maintenance, searches, social, statuses, tokens, topics,
+    from sentiscope.plans import (archive, feed, maintenance, rollout, searches, social, statuses, tokens, topics,
                                   trends)
     from sentiscope.streaming import archive_index, opinion
     from sentiscope.streaming import jobs as streams
     from sentiscope.streaming import trends as trend_streams
-    for module in (archive, feed, maintenance, searches, social, statuses, tokens, topics, trends, streams, archive_index,
+    for module in (archive, feed, maintenance, rollout, searches, social, statuses, tokens, topics, trends, streams, archive_index,
                    opinion, trend_streams):
         if hasattr(module, name):
             return getattr(module, name)
