@@ -38,7 +38,7 @@ from ..plans.common import scorer_for
 from ..session import new_work_dir, prepare
 from ..sources.archive import CSV_WRITE, read_compact, read_wide
 from ..sources.tables import read_stream_table, read_table
-from .runner import (batch_publisher, evaluated_once, latest_batch, latest_per_key, run, start_append,
+from .runner import (batch_publisher, evaluated_once, latest_batch, latest_per_key, open_groups, run, start_append,
                      start_published, state_partitions)
 
 # ---------------------------------------------------------------- distinct statuses
@@ -189,6 +189,9 @@ def envelope_stream_scoring_wide(spark: SparkSession, data_dir: str, work_dir: s
 
 # ---------------------------------------------------------------- event-time aggregates
 
+WINDOW = "struct<window_start: timestamp, window_end: timestamp>"
+
+
 def _scored_distinct(spark: SparkSession, data_dir: str, base: str, scorer: Scorer) -> DataFrame:
     """Stream of distinct statuses with normalised text and score."""
     distinct = _distinct_statuses_table(spark, data_dir, base, scorer)
@@ -214,12 +217,19 @@ def windowed_sentiment_stream_df(posts: DataFrame, minutes: int = 10, lateness_m
 
 
 def windowed_sentiment_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Replay statuses through ten-minute windows; return each window's final counts."""
+    """Replay statuses through ten-minute windows; return each window's counts.
+
+    A window is appended to the table `closed` in work_dir once, when it can no longer change. The counts of those that are
+    still open come from the stream's state.
+    """
     prepare(spark)
     base = work_dir or new_work_dir(spark, "windowed_sentiment")
     posts = _scored_distinct(spark, data_dir, base, scorer_for(spark, data_dir))
-    run(start_published(windowed_sentiment_stream_df(posts), f"{base}/published", f"{base}/_checkpoints/agg"))
-    return latest_per_key(spark, f"{base}/published", ["window_start"])
+    counts = windowed_sentiment_stream_df(posts)
+    run(start_append(counts, f"{base}/closed", f"{base}/_checkpoints/closed"))
+    still_open = open_groups(spark, f"{base}/_checkpoints/closed", f"w: {WINDOW}",
+                             "posts: long, positive: long, negative: long, neutral: long, score_sum: double")
+    return spark.read.schema(counts.schema).parquet(f"{base}/closed").unionByName(still_open.select("w.*", "*").drop("w"))
 
 
 def sliding_topic_mentions_stream_df(posts: DataFrame, topics: DataFrame, hours: int = 1,
@@ -234,16 +244,17 @@ def sliding_topic_mentions_stream_df(posts: DataFrame, topics: DataFrame, hours:
 
 
 def sliding_topic_mentions_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Replay statuses through one-hour windows sliding every ten minutes, per topic."""
+    """Replay statuses through one-hour windows sliding every ten minutes, per topic; closed ones are appended once."""
     prepare(spark)
     base = work_dir or new_work_dir(spark, "sliding_topic_mentions")
     distinct = _distinct_statuses_table(spark, data_dir, base)
     posts = _read_status_stream(spark, distinct).select(
         "created_at", "received_at", normalize(F.coalesce(resolve_text(), F.lit(""))).alias("text"))
     topics = tracked_topics(read_table(spark, data_dir, "topics"))
-    run(start_published(sliding_topic_mentions_stream_df(posts, topics), f"{base}/published",
-                        f"{base}/_checkpoints/agg"))
-    return latest_per_key(spark, f"{base}/published", ["window_start", "topic"])
+    counts = sliding_topic_mentions_stream_df(posts, topics)
+    run(start_append(counts, f"{base}/closed", f"{base}/_checkpoints/closed"))
+    still_open = open_groups(spark, f"{base}/_checkpoints/closed", f"w: {WINDOW}, topic: string", "posts: long")
+    return spark.read.schema(counts.schema).parquet(f"{base}/closed").unionByName(still_open.select("w.*", "*").drop("w"))
 
 
 def author_sessions_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

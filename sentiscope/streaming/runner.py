@@ -94,6 +94,17 @@ def start_published(df: DataFrame, path: str, checkpoint: str, output_mode: str
         return w.start()
 
 
+def open_groups(spark: SparkSession, checkpoint: str, keys: str, values: str) -> DataFrame:
+    """The groups that a stopped aggregating stream in append mode still holds in its state, not yet published.
+
+    keys and values name and type the columns of its groupBy and of its aggregates, in their order. Only aggregates whose
+    state is their result can be read so: counts, sums of doubles, minima and maxima.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    return (state.select(F.col("key").cast(f"struct<{keys}>").alias("k"), F.col("value").cast(f"struct<{values}>").alias("v"))
+            .select("k.*", "v.*"))
+
+
 def latest_per_key(spark: SparkSession, path: str, key: list[str], schema=None) -> DataFrame:
     """The last published version of every key (rows of the highest batch holding it)."""
     reader = spark.read

@@ -11,7 +11,7 @@ import pytest
 
 from sentiscope.plans.archive import keyword_topic_polarity_report
 from sentiscope.plans.trends import captured_topic_report, write_topic_list
-from sentiscope.streaming import trends
+from sentiscope.streaming import jobs, trends
 from sentiscope.streaming.opinion import topic_polarity_report_stream
 from tests.compare import bag
 
@@ -109,3 +109,21 @@ def test_a_running_stream_follows_new_lists(spark, sf001, scratch):
     os.mkdir(f"{data}/statuses.parquet")
     _land(pq.read_table(f"{sf001}/statuses.parquet"), data, "statuses", 0)
     assert bag(trends.trend_following_stream(spark, data, work_dir=work).collect()) == bag(trends.trend_following_stream(spark, sf001).collect())
+
+
+@pytest.mark.parametrize("job, key", [(jobs.windowed_sentiment_stream, ["window_start"]),
+                                      (jobs.sliding_topic_mentions_stream, ["window_start", "topic"])])
+def test_closed_windows_are_published_once(spark, sf001, scratch, job, key):
+    data, (table,) = _growing(sf001, scratch, "statuses", 1)
+    table = table.sort_by("received_at")
+    work, closed = f"{scratch}/work", []
+    for number in range(3):
+        step = -(-len(table) // 3)
+        _land(table.slice(number * step, step), data, "statuses", number)
+        result = job(spark, data, work_dir=work)
+        closed.append(bag(spark.read.parquet(f"{work}/closed").collect()))
+        assert result.count() == result.select(key).distinct().count() > sum(closed[-1].values()) > 0
+    assert closed[0] < closed[1] < closed[2]
+    _forget_last_commit(f"{work}/_checkpoints/closed")
+    assert bag(job(spark, data, work_dir=work).collect()) == bag(job(spark, sf001).collect())
+    assert bag(spark.read.parquet(f"{work}/closed").collect()) == closed[2]
