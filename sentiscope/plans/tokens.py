@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import posts, scored, scorer_for
 from ..functions.lexicon import effective_lexicon, validate_lexicon
 from ..functions.scoring import polarity, term_frequencies as bag_rows, weight_column
 from ..functions.text import tokens
+from ..functions.timefmt import day_of
+from ..operators.matching import match_terms, tracked_topics
 from ..operators.reports import number_top, number_top_per_group
 from ..sources.tables import read_table
 
@@ -111,3 +113,27 @@ def approx_score_quantiles_by_language(spark: SparkSession, data_dir: str,
             .select("lang", "posts", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
 
+
+def sentiment_shift_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens behind each move of a topic's mean score: topic, day, token, prev_day, prev_share, share, change.
+
+    prev_day is the topic's active day before. A token's share is what it adds to the day's mean score, so the changes of a
+    topic's day add up to the move of its mean.
+    """
+    topics = tracked_topics(read_table(spark, data_dir, "topics"))
+    on_topic = match_terms(posts(spark, data_dir, ("created_at",)), topics).select(
+        F.struct("topic", day_of("created_at").alias("day")).alias("at"), "text")
+    by_day = Window.partitionBy("at.topic").orderBy("at.day")
+    days = (on_topic.groupBy("at").agg(F.count(F.lit(1)).alias("posts"))
+            .withColumn("prev_day", F.lag("at.day").over(by_day)).withColumn("next_day", F.lead("at.day").over(by_day)))
+    weights = effective_lexicon(read_table(spark, data_dir, "lexicon")).where(F.col("weight") != 0)
+    sums = (bag_rows(on_topic, "at", "text").join(_lexicon_side(weights), "token").groupBy("at", "token")
+            .agg(F.sum(F.col("weight").cast("long") * F.col("tf") * F.col("tf")).alias("contribution")))
+    share, none = F.col("contribution") / F.col("posts"), F.lit(0.0)
+    # Each share counts on its own day, and as the earlier one on the topic's next day.
+    sides = F.array(F.struct(F.col("at.day").alias("day"), "prev_day", none.alias("prev_share"), share.alias("share")),
+                    F.struct(F.col("next_day").alias("day"), F.col("at.day").alias("prev_day"), share.alias("prev_share"), none.alias("share")))
+    return (sums.join(days, "at").select("at.topic", "token", F.inline(sides))
+            .where(F.col("day").isNotNull() & F.col("prev_day").isNotNull())
+            .groupBy("topic", "day", "token", "prev_day").agg(F.sum("prev_share").alias("prev_share"), F.sum("share").alias("share"))
+            .select("topic", "day", "token", "prev_day", "prev_share", "share", (F.col("share") - F.col("prev_share")).alias("change")))

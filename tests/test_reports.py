@@ -146,3 +146,14 @@ def test_archive_preview_takes_rows_of_one_batch(spark, sf001):
     m = (compact.batch_dir == f"Tweets.{key}.csv").sum()
     assert len(rows) == min(3, m) and all(r.batch_dir == f"Tweets.{key}.csv" for r in rows)
     assert archive.archive_preview(spark, sf001, batch_key="1999-01-01_00_00_00").count() == 0
+
+
+def test_shift_drivers_add_up_to_the_move_of_the_mean(spark, sf001):
+    from sentiscope.plans.tokens import sentiment_shift_drivers
+    from sentiscope.plans.topics import sentiment_shift_alert
+
+    moves = {(r.topic, r.day): r.change for r in sentiment_shift_alert(spark, sf001, 0.0, 1).collect()}
+    added = {(r.topic, r.day): r.total for r in sentiment_shift_drivers(spark, sf001).groupBy("topic", "day").agg(
+        F.sum("change").alias("total")).collect()}
+    assert added and added.keys() <= moves.keys()
+    assert all(abs(move - added.get(key, 0.0)) < 1e-9 for key, move in moves.items())
