@@ -7,8 +7,8 @@ import re
 
 import pandas as pd
 import pytest
-
 from pyspark.sql import functions as F
+
 from sentiscope.operators import search
 from sentiscope.plans import archive, searches
 
