@@ -101,16 +101,16 @@ def _with_batch_time(df: DataFrame) -> DataFrame:
 
 
 def read_compact(spark: SparkSession, root: str) -> DataFrame:
-    """Read a compact archive written by write_compact: score, text, batch_key, batch_time."""
+    """Read a compact archive with a folder for each batch or each day: score, text, batch_key, batch_time."""
     df = (spark.read.schema(_with_key(schemas.COMPACT_CSV)).options(**CSV_READ)
-          .csv(root).withColumn("text", F.coalesce(F.col("text"), F.lit(""))))
+          .csv(root).drop("day").withColumn("text", F.coalesce(F.col("text"), F.lit(""))))
     return _with_batch_time(df)
 
 
 def read_wide(spark: SparkSession, root: str) -> DataFrame:
-    """Read a wide archive written by write_wide, with typed ingest_date."""
+    """Read a wide archive with a folder for each batch or each day, with typed ingest_date."""
     df = (spark.read.schema(_with_key(schemas.WIDE_CSV)).options(**CSV_READ)
-          .csv(root)
+          .csv(root).drop("day")
           .withColumn("tag", F.coalesce(F.col("tag"), F.lit("")))
           .withColumn("text", F.coalesce(F.col("text"), F.lit("")))
           .withColumn("ingest_date", strict_date("ingest_date")))

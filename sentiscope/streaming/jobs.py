@@ -124,6 +124,18 @@ def scored_status_stream(statuses: DataFrame, topics: DataFrame, batch_seconds:
     return archive, set_aside
 
 
+def start_archive(rows: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
+                  options: dict[str, str] | None = None) -> StreamingQuery:
+    """Append a stream of scored posts to an archive that is partitioned by ranges of their batch_key.
+
+    A micro-batch that catches up on weeks of posts holds hundreds of thousands of two-second batches. A folder for each would
+    cost far more than its few rows, so there is one for each day of batch keys. The key itself stays in the rows, and
+    batches of the same hour are written together, so each is whole in one file.
+    """
+    parts = rows.repartition(F.substring("batch_key", 1, 13)).withColumn("day", F.substring("batch_key", 1, 10))
+    return start_append(parts, path, checkpoint, fmt=fmt, partition_by=("day",), options=options)
+
+
 def status_stream_scoring(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay statuses through the status scorer; return the compact archive it appended."""
     prepare(spark)
@@ -132,13 +144,12 @@ def status_stream_scoring(spark: SparkSession, data_dir: str, work_dir: str | No
     distinct = _distinct_statuses_table(spark, data_dir, base, scorer)
     archive, set_aside = scored_status_stream(_read_scored_stream(spark, distinct, scorer),
                                               read_table(spark, data_dir, "topics"))
-    q1 = start_append(archive.hint("rebalance", "batch_key"), f"{base}/archive", f"{base}/_checkpoints/archive",
-                      partition_by=("batch_key",))
+    q1 = start_archive(archive, f"{base}/archive", f"{base}/_checkpoints/archive")
     q2 = start_append(set_aside, f"{base}/no_text", f"{base}/_checkpoints/no_text")
     run(q1)
     run(q2)
     return (spark.read.parquet(f"{base}/archive")
-            .select("post_id", "author_id", "score", "text", "batch_time", F.col("batch_key").cast("string")))
+            .select("post_id", "author_id", "score", "text", "batch_time", "batch_key"))
 
 
 # ---------------------------------------------------------------- envelope scorers
@@ -167,8 +178,7 @@ def _run_envelope_scorer(spark: SparkSession, data_dir: str, layout: str, work_d
     base = work_dir or new_work_dir(spark, f"envelope_stream_{layout}")
     archive, rejected = envelope_streams(read_stream_table(spark, data_dir, "feed_lines"),
                                          scorer_for(spark, data_dir), layout)
-    q1 = start_append(archive.hint("rebalance", "batch_key"), f"{base}/archive", f"{base}/_checkpoints/archive", fmt="csv",
-                      partition_by=("batch_key",), options=CSV_WRITE)
+    q1 = start_archive(archive, f"{base}/archive", f"{base}/_checkpoints/archive", fmt="csv", options=CSV_WRITE)
     q2 = start_append(rejected, f"{base}/rejected", f"{base}/_checkpoints/rejected")
     run(q1)
     run(q2)

@@ -349,3 +349,26 @@ def test_statuses_without_an_arrival_time_pass_once(spark, sf001, scratch):
         rows.write.mode("append").parquet(f"{scratch}/data/statuses.parquet")
         found = jobs.status_dedup_stream(spark, f"{scratch}/data", f"{scratch}/work")
     assert found.count() == found.select("post_id").distinct().count() == rows.select("id").distinct().count()
+
+
+def _feed_of_many_batches(spark, sf001, folder, n=3000):
+    """A made-up feed with a line every five seconds, so that each is a batch of its own, over two days."""
+    read_table(spark, sf001, "lexicon").write.parquet(f"{folder}/lexicon.parquet")
+    at = F.timestamp_seconds(F.lit(1772445600) + F.col("id") * 5)  # 2026-03-02 10:00 and later
+    value = F.format_string("tw\tgood, day %d\t2026-03-02", F.col("id") % 10)
+    spark.range(n * 4).where("id < 1500 or id >= 10500").select(value.alias("value"), at.alias("arrived_at")).write.parquet(
+        f"{folder}/feed_lines.parquet")
+
+
+def _assert_few_files_hold_whole_batches(rows, n=3000):
+    per_batch = rows.withColumn("file", F.input_file_name()).groupBy("batch_key").agg(F.count_distinct("file").alias("files"))
+    assert tuple(per_batch.agg(F.count(F.lit(1)), F.max("files")).first()) == (n, 1)
+    assert len(rows.inputFiles()) <= 2 * rows.sparkSession.sparkContext.defaultParallelism
+
+
+def test_compact_archive_of_many_batches_has_few_files(spark, sf001, scratch):
+    _feed_of_many_batches(spark, sf001, scratch)
+    rows = jobs.envelope_stream_scoring_compact(spark, scratch, f"{scratch}/work")
+    _assert_few_files_hold_whole_batches(rows)
+    first = rows.orderBy("batch_time").first()
+    assert (first.text, first.batch_key) == ("good  day 0", "2026-03-02_10_00_02")
