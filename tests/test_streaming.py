@@ -372,3 +372,11 @@ def test_compact_archive_of_many_batches_has_few_files(spark, sf001, scratch):
     _assert_few_files_hold_whole_batches(rows)
     first = rows.orderBy("batch_time").first()
     assert (first.text, first.batch_key) == ("good  day 0", "2026-03-02_10_00_02")
+
+
+def test_wide_archive_of_many_batches_has_few_files(spark, sf001, scratch):
+    _feed_of_many_batches(spark, sf001, scratch)
+    rows = jobs.envelope_stream_scoring_wide(spark, scratch, f"{scratch}/work")
+    _assert_few_files_hold_whole_batches(rows)
+    first = rows.orderBy("batch_time").first()
+    assert (first.tag, first.text, first.batch_key) == ("tw", "good, day 0", "2026-03-02_10_00_05")
