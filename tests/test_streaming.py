@@ -380,3 +380,11 @@ def test_wide_archive_of_many_batches_has_few_files(spark, sf001, scratch):
     _assert_few_files_hold_whole_batches(rows)
     first = rows.orderBy("batch_time").first()
     assert (first.tag, first.text, first.batch_key) == ("tw", "good, day 0", "2026-03-02_10_00_05")
+
+
+def test_live_search_reads_few_files_for_many_batches(spark, sf001, scratch):
+    _feed_of_many_batches(spark, sf001, scratch)
+    read_table(spark, sf001, "compact_archive").limit(0).write.parquet(f"{scratch}/compact_archive.parquet")
+    found = jobs.live_archive_search(spark, scratch, pattern="day 7", work_dir=f"{scratch}/work").first()
+    assert found.stats.post_count == 300
+    _assert_few_files_hold_whole_batches(read_compact(spark, f"{scratch}/work/archive"))
