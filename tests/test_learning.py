@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sentiscope.operators import similarity
 from sentiscope.plans import discovery, learning
+from sentiscope.session import work_root
 
 
 def test_classifier_quality_on_held_out_posts(spark, sf01, scratch):
@@ -65,6 +67,21 @@ def test_near_duplicates_are_found_among_less_similar_texts(spark, monkeypatch,
     assert found == {(i, i - i % 2, 2) for i, _ in rows}
 
 
+def test_near_duplicates_take_little_room(spark, monkeypatch):
+    """Made-up long posts without anything in common: what is kept of them is about as large as the texts."""
+    draw = random.Random(6)
+    rows = [(i, "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=4000))) for i in range(300)] + [(300, "a"), (301, "a")]
+    monkeypatch.setattr(discovery, "posts", lambda *_: spark.createDataFrame(rows, "post_id long, text string"))
+    folder = work_root(spark).removeprefix("file:")
+
+    def size():
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    before = size()
+    assert discovery.near_duplicate_posts(spark, "").count() == 0
+    assert size() - before < 2 * sum(len(text) for _, text in rows)
+
+
 def test_themes_cover_every_post_and_none_swallows_nearly_all(spark, sf01):
     out = discovery.post_topic_clusters(spark, sf01).toPandas()
     assert out.post_id.is_unique and set(out.cluster) <= set(range(8))
