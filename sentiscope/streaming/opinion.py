@@ -47,7 +47,8 @@ def keep_report(posts: DataFrame, terms: DataFrame, base: str) -> None:
             before = chosen_attempts(spark.read.option("basePath", totals).parquet(f"{totals}/_batch={number - 1}"))
             new = new.unionByName(before.select(new.columns))
         parts = terms.select("term").unionByName(new, allowMissingColumns=True)
-        save_totals(merge_opinion(parts, "term").join(F.broadcast(terms), "term").coalesce(1), number)
+        # repartition, as coalesce would add up all shuffle partitions in one task, which holds memory for each of them.
+        save_totals(merge_opinion(parts, "term").join(F.broadcast(terms), "term").repartition(1), number)
         saved = chosen_attempts(spark.read.option("basePath", totals).parquet(f"{totals}/_batch={number}"))
         publish_report(saved.drop("_batch"), number)
 
@@ -68,7 +69,7 @@ def topic_polarity_report_stream(spark: SparkSession, data_dir: str, keyword: st
     word = spark.range(1).select(F.lit(keyword).alias("term"))
     either = topics.withColumn("is_topic", F.lit(True)).unionByName(word.withColumn("is_keyword", F.lit(True)), allowMissingColumns=True)
     terms = either.groupBy("term").agg(*(F.coalesce(F.max(c), F.lit(False)).alias(c) for c in ("is_topic", "is_keyword")))
-    terms.coalesce(1).write.mode("ignore").parquet(f"{base}/terms")
+    terms.repartition(1).write.mode("ignore").parquet(f"{base}/terms")
     posts = read_stream_table(spark, data_dir, "wide_archive").where(F.col("score").isNotNull()).select(
         "score", F.coalesce("text", F.lit("")).alias("text"))
     keep_report(posts, spark.read.parquet(f"{base}/terms"), base)

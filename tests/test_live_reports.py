@@ -127,3 +127,21 @@ def test_closed_windows_are_published_once(spark, sf001, scratch, job, key):
     _forget_last_commit(f"{work}/_checkpoints/closed")
     assert bag(job(spark, data, work_dir=work).collect()) == bag(job(spark, sf001).collect())
     assert bag(spark.read.parquet(f"{work}/closed").collect()) == closed[2]
+
+
+def test_report_totals_are_not_added_up_in_one_task(spark, sf001, scratch, monkeypatch):
+    from sentiscope.streaming import opinion
+
+    plans, publisher = [], opinion.batch_publisher
+
+    def noting(path, *transform):
+        publish = publisher(path, *transform)
+
+        def noted(rows, number):
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+            publish(rows, number)
+        return noted
+
+    monkeypatch.setattr(opinion, "batch_publisher", noting)
+    opinion.topic_polarity_report_stream(spark, sf001, work_dir=scratch)
+    assert any("Repartition 1, true" in plan for plan in plans) and not any("Repartition 1, false" in plan for plan in plans)
