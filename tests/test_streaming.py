@@ -388,3 +388,9 @@ def test_live_search_reads_few_files_for_many_batches(spark, sf001, scratch):
     found = jobs.live_archive_search(spark, scratch, pattern="day 7", work_dir=f"{scratch}/work").first()
     assert found.stats.post_count == 300
     _assert_few_files_hold_whole_batches(read_compact(spark, f"{scratch}/work/archive"))
+
+
+def test_status_archive_has_a_folder_for_each_day(spark, sf001, scratch):
+    keys = {r.batch_key for r in jobs.status_stream_scoring(spark, sf001, scratch).collect()}
+    folders = {name for name in os.listdir(f"{scratch}/archive") if "=" in name}
+    assert folders == {f"day={key[:10]}" for key in keys} and len(folders) < len(keys)
