@@ -220,6 +220,34 @@ def test_bad_batch_does_not_stop_the_stream(spark, sf001, scratch):
     assert spark.read.parquet(f"{scratch}/rejected").count() == 3
 
 
+def test_sessions_of_many_authors_share_a_state():
+    from sentiscope.streaming.sessions import _sessionizer
+
+    class State:
+        exists, hasTimedOut, value = False, False, None
+
+        def getCurrentWatermarkMs(self):
+            return 0
+
+        def update(self, value):
+            self.exists, self.value = True, value
+
+        def setTimeoutTimestamp(self, ms):
+            self.timeout = ms
+
+        get = property(lambda self: self.value)
+
+    def posts(*rows):
+        return iter([pd.DataFrame(rows, columns=["author_id", "created_us", "score"])])
+
+    state, update = State(), _sessionizer(30)
+    first = pd.concat(update((0,), posts((1, 100, 1.0), (2, 100, 2.0), (1, 150, 1.0)), state))
+    assert sorted(zip(first.author_id, first.posts, first.score_sum)) == [(1, 1, 1.0), (1, 1, 1.0), (2, 1, 2.0)]
+    second = pd.concat(update((0,), posts((1, 125, 4.0)), state))  # joins the two sessions of author 1
+    assert sorted(zip(second.author_id, second.posts, second.score_sum)) == [(1, 0, 0.0), (1, 3, 6.0)]
+    assert sorted(zip(*state.value)) == [(1, 100, 150, 3, 6.0), (2, 100, 100, 1, 2.0)]
+
+
 def test_sessionizer_retires_merged_starts(spark, scratch):
     import datetime as dt
 
