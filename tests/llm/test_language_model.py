@@ -1,12 +1,14 @@
 """Cross-entropy differences against a plain computation, and by how they tell good documents from bad."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from sentiscope.llm import language_model
 from sentiscope.llm.groups import corpus_table
+from sentiscope.session import work_root
 
 from .test_quality import area
 
@@ -59,3 +61,31 @@ def test_bad_documents_have_lower_scores(spark, sf01):
     labels = {r.doc_id: r.quality for r in corpus_table(spark, sf01, "labels").collect()}
     rows = [r for r in language_model.document_loss_differences(spark, sf01).collect() if r.doc_id in labels]
     assert area([r.score for r in rows], [labels[r.doc_id] for r in rows]) > 0.85
+
+
+@pytest.mark.parametrize("together", [1_000_000, 5])
+def test_target_named_by_ids(spark, monkeypatch, together):
+    monkeypatch.setattr(language_model, "FREQUENT", together)
+    texts = ["the cat sat", "a dog ran", None, "the cat ran", "the dog sat", "", "the cat sat on the cat"]
+    docs = spark.createDataFrame([*enumerate(texts), (0, "one more"), (None, "the end")], "doc_id long, text string")
+    chosen = spark.createDataFrame([(0,), (0,), (3,), (2,), (None,), (99,)], "doc_id long")
+    rows = language_model.loss_differences(docs, chosen, docs).collect()
+    every = [*texts, "one more", "the end"]
+    expected = plain_scores(every, [texts[0], texts[3], "one more"], every)
+    wanted = sorted((i, round(x, 9)) for i, x in zip([*range(len(texts)), 0, -1], expected) if x is not None)
+    assert sorted((-1 if r.doc_id is None else r.doc_id, round(r.score, 9)) for r in rows if r.n_tokens) == wanted
+    assert sorted(r.doc_id for r in rows if r.score is None) == [2, 5]
+
+
+def test_work_files_are_smaller_than_the_texts(spark, scratch):
+    """Most pairs of words occur once, so files with a row for each pair would be larger than the texts."""
+    folder = Path(work_root(spark).removeprefix("file:")) / "sentiscope"
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"{n:x}" for n in rng.integers(0, 20_000, 400)) for _ in range(2000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.coalesce(1).write.parquet(f"{scratch}/docs")  # one file, so that the texts are counted together
+    docs = spark.read.parquet(f"{scratch}/docs")
+    before = set(folder.rglob("*.parquet"))
+    assert language_model.loss_differences(docs, docs.where("doc_id % 3 = 0"), docs).count() == len(texts)
+    written = sum(f.stat().st_size for f in set(folder.rglob("*.parquet")) - before)
+    assert 0 < written < sum(map(len, texts))
