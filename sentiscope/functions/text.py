web_search_answers: less work for each text and search term

Symptom: web_search_answers spent 5837 JVM, 1021 Python and 155 GC seconds for each GB it read.
Evidence: A local profile showed most time in cutting each text into substrings of 1, 2 and 3 letters, character by character, and one search for each spelling of a term ("win", "WIN").
Fix: Trigrams come from one pass of a regular expression, a few terms too short for a trigram are tested directly instead of through more keys, and plain searches that differ only in case are matched and summed up once.
Effect: at 1 GB of input CPU 1358 -> 801 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 89 -> 37 s, peak JVM execution memory of a task 143 -> 101 MB; at 6 GB of input CPU 6752 -> 3458 s, shuffle 0.04 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 2.41 GB, longest task 271 -> 102 s, peak JVM execution memory of a task 151 -> 101 MB; with hot keys, at 1 GB of input CPU 1322 -> 806 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 97 -> 40 s, peak JVM execution memory of a task 143 -> 101 MB.

@@ -89,11 +89,7 @@ def fold_case(text: Column | str) -> Column:
 def char_grams(text: Column | str, n: int) -> Column:
     """Distinct substrings of n characters; none for a shorter text.
 
-    Built by zipping the character array with its shifted copies, so that the work grows with the length of the text
-    (cutting each substring out of the text would count its characters from the start every time).
+    One pass of a regular expression that looks n characters ahead and moves on by one, so that the work grows with the
+    length of the text.
     """
-    chars = F.split(col_or_name(text), "")
-    grams = chars
-    for shift in range(1, n):
-        grams = F.zip_with(grams, F.slice(chars, shift + 1, 1 << 30), lambda a, b: F.concat(a, b))
-    return F.array_distinct(F.filter(grams, lambda g: g.isNotNull() & (g != "")))
+    return F.array_distinct(F.regexp_extract_all(col_or_name(text), F.lit(f"(?s)(?=({'.' * n}))."), 1))

@@ -7,14 +7,15 @@ Two exact plans, chosen by the size of the term list (counted first):
 * beyond: an equi-join on trigrams. A text that holds a term holds all of the
   term's trigrams, so each term is listed under one of them, the rarest, and a
   text meets only the terms listed under its own trigrams. Frequent trigrams
-  are no join keys, unless a term has no other.
+  are no join keys, unless a term has no other. Terms too short for a trigram
+  are tested against every text if they are few, else listed under themselves.
 
 Both return one row per (row, matching term).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.scoring import polarity_counts
@@ -49,11 +50,14 @@ def match_terms(rows: DataFrame, terms: DataFrame, text_col: str = "text",
     n = terms.count()
     if n <= min(limit, MAX_NESTED_LOOP_TERMS):
         return rows.join(F.broadcast(terms), F.col(text_col).contains(F.col(term_col)))
-    listed = _by_rarest_gram(rows, terms, text_col, term_col)
     grams = char_grams(text_col, GRAM)
-    short = terms.where(F.length(term_col) < GRAM).select(F.length(term_col)).distinct().collect()
-    for (length,) in short:  # at most two lengths
-        grams = F.concat(grams, char_grams(text_col, length))
+    short = terms.where(F.length(term_col) < GRAM).groupBy(F.length(term_col)).count().collect()  # at most two lengths
+    few = sum(number for _, number in short) <= MAX_NESTED_LOOP_TERMS
+    if short and few:
+        grams = F.array_append(grams, F.lit(""))
+    elif short:
+        grams = F.concat(grams, *(char_grams(text_col, length) for length, _ in short))
+    listed = _by_rarest_gram(rows, terms, text_col, term_col, F.lit("") if few else F.col(term_col))
     # explode_outer: plain explode would make the optimizer cut each text twice, once for a filter.
     keyed = rows.withColumn("_key", F.explode_outer(grams))
     return (keyed.join(F.broadcast(listed) if n <= limit else listed, "_key")
@@ -79,15 +83,15 @@ def merge_opinion(parts: DataFrame, term_col: str = "topic") -> DataFrame:
         F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
 
 
-def _by_rarest_gram(rows: DataFrame, terms: DataFrame, text_col: str, term_col: str) -> DataFrame:
-    """The terms, each with the trigram that fewest texts of a bounded sample hold, as _key; a shorter term with itself.
+def _by_rarest_gram(rows: DataFrame, terms: DataFrame, text_col: str, term_col: str, short_key: Column) -> DataFrame:
+    """The terms, each with the trigram that fewest texts of a bounded sample hold, as _key; a shorter term with short_key.
 
     A stream can't be sampled, so there the terms themselves tell which trigrams are rare.
     """
     texts = terms.select(term_col) if rows.isStreaming else rows.select(text_col).limit(SAMPLE_ROWS)
     seen = texts.select(F.explode(char_grams(texts.columns[0], GRAM)).alias("_key")).groupBy("_key").agg(
         F.count(F.lit(1)).alias("_n"))
-    own = F.when(F.length(term_col) < GRAM, F.array(term_col)).otherwise(char_grams(term_col, GRAM))
+    own = F.when(F.length(term_col) < GRAM, F.array(short_key)).otherwise(char_grams(term_col, GRAM))
     keys = terms.select(term_col, F.explode(own).alias("_key")).join(seen, "_key", "left")
     rarest = keys.groupBy(term_col).agg(F.min(F.struct(F.coalesce("_n", F.lit(0)).alias("n"), "_key"))["_key"].alias("_key"))
     return terms.join(rarest, term_col)

@@ -71,9 +71,10 @@ def _regex_matches(rows: DataFrame, patterns: DataFrame) -> DataFrame:
 def web_search_answers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Answer every typed search with its report over the compact archive.
 
-    Each distinct pattern is evaluated once. Plain-text patterns match by
-    case-folded containment (exact for Java's ASCII case-insensitive matching)
-    through the term matcher; real regular expressions are tested with rlike.
+    Each distinct pattern is evaluated once, and plain-text patterns that
+    differ only in case together. Those match by case-folded containment (exact
+    for Java's ASCII case-insensitive matching) through the term matcher; real
+    regular expressions are tested with rlike.
     Each task reduces its matches to one summary for each pattern, so only
     those are shuffled, also for a pattern that matches most of the archive.
     """
@@ -81,28 +82,27 @@ def web_search_answers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
         "request_id", F.coalesce(F.col("query_str"), F.lit("")).alias("pattern"))
     patterns = (requests.select("pattern").distinct()
                 .withColumn("valid", java_regex_is_valid(F.col("pattern"))))
-    good = patterns.where("valid").select("pattern")
     literal = F.col("pattern").rlike(LITERAL_PATTERN)
+    patterns = patterns.withColumn("search", F.when(literal, _fold_ascii_case(F.col("pattern"))).otherwise(F.col("pattern")))
+    good = patterns.where("valid")
     rows = (read_table(spark, data_dir, "compact_archive").where(F.col("score").isNotNull())
             .select("score", F.coalesce(F.col("text"), F.lit("")).alias("text")))
 
-    plain = good.where(literal & (F.col("pattern") != "")).select(
-        "pattern", _fold_ascii_case(F.col("pattern")).alias("_folded"))
+    plain = good.where(literal & (F.col("pattern") != "")).select("search").distinct()
     plain_hits = match_terms(rows.withColumn("_text_folded", _fold_ascii_case(F.col("text"))),
-                             plain, text_col="_text_folded", term_col="_folded")
+                             plain, text_col="_text_folded", term_col="search")
     # The empty pattern matches every row; it needs no matching at all.
     has_empty = good.where(F.col("pattern") == "").limit(1).count() > 0
-    empty_hits = rows.withColumn("pattern", F.lit("")) if has_empty else rows.limit(0).withColumn(
-        "pattern", F.lit(""))
-    regex_hits = _regex_matches(rows, good.where(~literal))
-    hits = (plain_hits.select("pattern", "score", "text")
-            .unionByName(empty_hits.select("pattern", "score", "text"))
-            .unionByName(regex_hits.select("pattern", "score", "text")))
-
-    found = summaries(hits, k, ("pattern",))
+    empty_hits = (rows if has_empty else rows.limit(0)).withColumn("search", F.lit(""))
+    regex_hits = _regex_matches(rows, good.where(~literal).select("pattern")).withColumnRenamed("pattern", "search")
+    hits = (plain_hits.select("search", "score", "text")
+            .unionByName(empty_hits.select("search", "score", "text"))
+            .unionByName(regex_hits.select("search", "score", "text")))
+
+    found = summaries(hits, k, ("search",))
     none = F.array().cast(T.ArrayType(schemas.POST_ENTRY))
     mean = F.col("score_sum") / F.col("post_count")
-    answers = patterns.join(found, "pattern", "left").select(
+    answers = patterns.join(found, "search", "left").select(
         "pattern", "valid", *(F.when(F.col("valid"), F.coalesce(x, none)).alias(x) for x in ("top", "bottom")),
         F.when(F.col("valid"), F.struct(F.coalesce("score_sum", F.lit(0.0)).alias("score_sum"),
                                         F.coalesce("post_count", F.lit(0)).cast("long").alias("post_count"),

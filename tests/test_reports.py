@@ -93,6 +93,28 @@ def test_web_search_answers_for_regular_expressions(spark, sf001, scratch):
         assert tuple(got[i].stats) == stats
 
 
+def test_searches_that_differ_only_in_case_are_matched_once(spark, scratch, monkeypatch):
+    """Made-up requests and posts."""
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    patterns = ["win", "WIN", "Win", " win", "WIN$", "win$", "\\Bin", "\\bin", "", None]
+    pd.DataFrame({"request_id": range(len(patterns)), "requested_at": pd.Timestamp("2026-03-02", tz="UTC"), "session_id": "s",
+                  "query_str": patterns}).to_parquet(f"{folder}/search_requests.parquet", index=False, coerce_timestamps="us")
+    spark.createDataFrame([("Tweets.2026-03-02_00_00_00.csv", s, t) for s, t in (
+        (1.0, "a Win"), (2.0, "WINTER"), (2.0, "WINTER"), (None, "win"), (3.0, None), (-1.0, "w\u0130n"))],
+        "batch_dir string, score double, text string").write.parquet(f"{folder}/compact_archive.parquet")
+    searched, match_terms = [], searches.match_terms
+
+    def noting(rows, terms, **columns):
+        searched.extend(r[0] for r in terms.collect())
+        return match_terms(rows, terms, **columns)
+
+    monkeypatch.setattr(searches, "match_terms", noting)
+    got = {r.request_id: tuple(r.stats)[:2] for r in searches.web_search_answers(spark, folder).collect()}
+    assert sorted(searched) == [" win", "win"]
+    assert [got[i] for i in range(len(patterns))] == [(5.0, 3)] * 3 + [(1.0, 1)] * 3 + [(5.0, 3), (0.0, 0), (7.0, 5), (7.0, 5)]
+
+
 def test_summaries_with_ties_and_repeated_rows(spark, monkeypatch):
     monkeypatch.setattr(search, "HELD_KEYS", 2)
     rows = [(key, float(i % 4 - 1), text) for key in "abc" for i in range(30) for text in ("x", "é", "x")] + [("d", -0.0, "z")]
