@@ -52,13 +52,16 @@ def start_distinct(statuses: DataFrame, table: str, checkpoint: str, scorer: Sco
     any size and summed up, which the streams that read the table could not do without state.
     """
     def publish(batch: DataFrame, _: int) -> None:
-        arrival = F.unix_micros("received_at")
-        first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
-        bounds = [F.timestamp_micros(F.lit(x).cast("long")) for x in (first, last)]
+        def may_hold_copies() -> Column:
+            arrival = F.unix_micros("received_at")
+            first, last = batch.agg(F.min(arrival), F.max(arrival)).first()
+            bounds = [F.timestamp_micros(F.lit(x).cast("long")) for x in (first, last)]
+            return F.col("received_at").between(*bounds) | F.col("received_at").isNull()
+
+        rows = batch
         if scorer is not None:
-            batch = scorer.add_score(batch.withColumn("_text", _plain_text()), "_text", "score").drop("_text")
-        merge_new_keys(batch.sparkSession, batch, table, "id",
-                       F.col("received_at").between(*bounds) | F.col("received_at").isNull())
+            rows = scorer.add_score(batch.withColumn("_text", _plain_text()), "_text", "score").drop("_text")
+        merge_new_keys(batch.sparkSession, rows, table, "id", may_hold_copies)
 
     return (statuses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
             .trigger(availableNow=True).start())

@@ -41,9 +41,13 @@ def archive_posts(statuses: DataFrame, on_topic: Callable[[DataFrame], DataFrame
             F.coalesce(resolve_text(), F.lit("")).alias("resolved"), day_of("received_at").alias("ingest_date"))
         kept = on_topic(posts.withColumn("text", normalize("resolved"))).drop("resolved").withColumn("tag", F.lit(tag))
         rows = scorer.add_score(kept, "text", "score", id_col="post_id")
-        first, last = batch.agg(F.min("created_at"), F.max("created_at")).first()
-        # Copies of a status share its posting time, so older and newer files are skipped.
-        merge_new_keys(batch.sparkSession, rows, table, "post_id", F.col("created_at").between(F.lit(first), F.lit(last)))
+
+        def may_hold_copies() -> Column:
+            # Copies of a status share its posting time, so older and newer files are skipped.
+            first, last = batch.agg(F.min("created_at"), F.max("created_at")).first()
+            return F.col("created_at").between(F.lit(first), F.lit(last))
+
+        merge_new_keys(batch.sparkSession, rows, table, "post_id", may_hold_copies)
 
     run(statuses.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish).trigger(availableNow=True).start())
 

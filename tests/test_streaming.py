@@ -336,6 +336,25 @@ def test_jobs_go_on_where_they_stopped_and_keep_late_statuses(spark, sf001, scra
     assert bag(archive.toPandas()) == bag(jobs.status_stream_scoring(spark, sf001).toPandas())
 
 
+def test_time_range_of_new_rows_is_read_only_if_there_are_stored_ones(spark, scratch):
+    """Made-up rows; copies of an id share their time."""
+    from sentiscope.operators.posts import merge_new_keys
+
+    asked = []
+
+    def same_time():
+        asked.append(True)
+        return F.col("at").between(2, 3) | F.col("at").isNull()
+
+    batches = [([(1, 1), (2, 2), (2, 2), (None, 3)], 3), ([(2, 2), (3, None), (None, 3)], 2), ([(3, None), (4, 3)], 1), ([(4, 3)], 0)]
+    for number, (rows, added) in enumerate(batches):
+        new = spark.createDataFrame(rows, "id long, at long")
+        assert merge_new_keys(spark, new, f"{scratch}/table", "id", same_time) == added
+        assert len(asked) == number
+    stored = spark.read.parquet(f"{scratch}/table").select("id").collect()
+    assert bag(stored) == bag([(1,), (2,), (3,), (4,), (None,), (None,)])  # no null equals another one
+
+
 def test_statuses_without_text_are_set_aside_in_every_language(spark, odd, scratch):
     from sentiscope.functions.text import resolve_text
 
