@@ -51,14 +51,22 @@ def batch_publisher(path: str, transform: Callable[[DataFrame], DataFrame] | Non
     Every write carries its own attempt id and nothing is deleted; readers keep
     one committed attempt per batch (see chosen_attempts), so the published
     history stays exact.
+
+    Without a transform the write itself runs every partition of the batch once,
+    so only a batch to be transformed is cached.
     """
+    def save(rows: DataFrame, batch_id: int) -> None:
+        # Appending into the batch's own folder also writes a schema-only file
+        # for an empty batch, so the published table is readable from the start.
+        (rows.withColumn("_attempt", F.lit(uuid.uuid4().hex))
+         .write.mode("append").parquet(f"{path}/_batch={batch_id}"))
+
     def publish(batch: DataFrame, batch_id: int) -> None:
+        if transform is None:
+            save(batch, batch_id)
+            return
         with evaluated_once(batch) as rows:
-            out = transform(rows) if transform else rows
-            # Appending into the batch's own folder also writes a schema-only file
-            # for an empty batch, so the published table is readable from the start.
-            (out.withColumn("_attempt", F.lit(uuid.uuid4().hex))
-             .write.mode("append").parquet(f"{path}/_batch={batch_id}"))
+            save(transform(rows), batch_id)
     return publish
 
 

@@ -281,6 +281,23 @@ def test_sessionizer_retires_merged_starts(spark, scratch):
     assert dt is not None
 
 
+def test_published_batches_are_cached_only_to_be_transformed(spark, scratch, monkeypatch):
+    """Counts of made-up rows in two micro-batches; the second one must find the state of all partitions of the first."""
+    from sentiscope.streaming import runner
+
+    cached, evaluated_once = [], runner.evaluated_once
+    monkeypatch.setattr(runner, "evaluated_once", lambda batch: cached.append(True) or evaluated_once(batch))
+    for number in range(2):
+        spark.range(40).write.mode("append").parquet(f"{scratch}/rows")
+        for name, transform in (("plain", None), ("changed", lambda rows: rows.where("n > 0"))):
+            counts = spark.readStream.schema("id long").parquet(f"{scratch}/rows").groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+            runner.run(runner.start_published(counts, f"{scratch}/{name}", f"{scratch}/ck_{name}", transform=transform))
+            assert len(cached) == number + (transform is not None)
+    for name in ("plain", "changed"):
+        latest = runner.latest_per_key(spark, f"{scratch}/{name}", ["id"])
+        assert bag(latest.select("id", "n").collect()) == bag((i, 2) for i in range(40))
+
+
 def test_windowed_counts_hold_across_micro_batches(spark, sf01, scratch):
     from sentiscope import schemas
     from sentiscope.functions.text import normalize, resolve_text
